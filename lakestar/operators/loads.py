@@ -9,7 +9,6 @@ never overwritten.
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 
@@ -42,6 +41,7 @@ def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     are doubled.  Each task writes its own part file in parallel."""
     (df.write.mode(mode).option("header", True).option("quoteAll", True)
        .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -134,13 +134,21 @@ def upsert(target: DataFrame | None, new: DataFrame, keys: list, order: list | N
 class TableStore:
     """Versioned Parquet tables under one folder.
 
-    Each replace writes a new version folder; a commit record (one small
-    JSON file, written by a Spark job) then points the table at it.  Readers
-    follow the newest record, so a switch is atomic and a failed write
-    leaves the previous version in place.  Commit records also mark units of
-    work (a batch, a year) as done, which lets a stopped load resume.
+    A table is a base version plus appended parts, each in its own folder.
+    Writes go to new folders first; a commit record (one small JSON file,
+    written by a Spark job) then makes them visible.  A replace switches the
+    base and drops the parts; an append adds a part.  Readers follow the
+    commit records, so a switch is atomic, a failed write leaves the
+    previous state in place, and re-running a failed step rewrites only its
+    own uncommitted folder.  Commit records also mark units of work (a batch,
+    a year) as done, which lets a stopped load resume where it stopped.
     """
 
+    _LOG_SCHEMA = T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()),
+        T.StructField("name", T.StringType()), T.StructField("value", T.StringType()),
+    ])
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -148,11 +156,6 @@ class TableStore:
         self._cache: list[dict] | None = None
 
     # commit log -----------------------------------------------------
-    _LOG_SCHEMA = T.StructType([
-        T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()),
-        T.StructField("name", T.StringType()), T.StructField("value", T.StringType()),
-    ])
-
     def _records(self) -> list[dict]:
         if self._cache is None:
             try:
@@ -162,71 +165,71 @@ class TableStore:
             self._cache = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
         return self._cache
 
-    def _commit(self, records: list[tuple[str, str, str]]) -> None:
+    def commit(self, tables: dict[str, str] | None = None, parts: dict[str, list[str]] | None = None,
+               unit: str | None = None) -> None:
+        """Make staged folders visible, and mark ``unit`` done, in one record file."""
+        recs = [("table", n, p) for n, p in (tables or {}).items()]
+        recs += [("part", n, p) for n, ps in (parts or {}).items() for p in ps]
+        if unit is not None:
+            recs.append(("unit", unit, ""))
         seq = time.time_ns()
-        rows = [(seq + i, k, n, v) for i, (k, n, v) in enumerate(records)]
+        rows = [(seq + i, k, n, v) for i, (k, n, v) in enumerate(recs)]
+        # a handful of metadata rows: one file keeps the record atomic
         (self.spark.createDataFrame(rows, self._LOG_SCHEMA).coalesce(1)
              .write.mode("append").json(self._log_path))
         self._cache = None
 
-    def location(self, name: str) -> str | None:
-        loc = None
+    def _state(self, name: str) -> tuple[str | None, list[str]]:
+        base, parts = None, []
         for r in self._records():
-            if r["kind"] == "table" and r["name"] == name:
-                loc = r["value"] or None
-        return loc
+            if r["name"] != name:
+                continue
+            if r["kind"] == "table":
+                base, parts = r["value"], []
+            elif r["kind"] == "part" and r["value"] not in parts:
+                parts.append(r["value"])
+        return base, parts
 
     def done(self, unit: str) -> bool:
         return any(r["kind"] == "unit" and r["name"] == unit for r in self._records())
 
-    def mark_done(self, unit: str, switches: dict[str, str] | None = None) -> None:
-        """Switch tables and mark ``unit`` finished in one commit record."""
-        recs = [("table", n, p) for n, p in (switches or {}).items()]
-        self._commit(recs + [("unit", unit, json.dumps(sorted(switches or {})))])
-
     # tables ---------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return self.location(name) is not None
+        base, parts = self._state(name)
+        return base is not None or bool(parts)
 
     def read(self, name: str) -> DataFrame | None:
-        loc = self.location(name)
-        return None if loc is None else self.spark.read.parquet(loc)
-
-    def stage(self, name: str, df: DataFrame, partition_by: list | None = None) -> str:
-        """Write ``df`` as a new, not yet visible version; return its folder."""
-        path = f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        base, parts = self._state(name)
+        paths = ([base] if base else []) + parts
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def stage(self, name: str, df: DataFrame, partition_by: list | None = None,
+              folder: str | None = None) -> str:
+        """Write ``df`` to a new folder that is not yet visible; return it."""
+        path = f"{self.root}/{name}/{folder or 'v-%d-%s' % (time.time_ns(), uuid.uuid4().hex[:8])}"
         write_parquet(df, path, partition_by=partition_by)
         return path
 
     def replace(self, name: str, df: DataFrame, partition_by: list | None = None) -> DataFrame:
         """Write a new version, then switch readers to it."""
         path = self.stage(name, df, partition_by)
-        self._commit([("table", name, path)])
+        self.commit(tables={name: path})
         return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame, partition_by: list | None = None) -> DataFrame:
-        """Add rows to the current version; a rerun appends them again."""
-        loc = self.location(name)
-        if loc is None:
-            return self.replace(name, df, partition_by)
-        writer = df.write.mode("append").option("compression", "zstd")
-        if partition_by:
-            writer = df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by)
-        writer.parquet(loc)
-        return self.spark.read.parquet(loc)
+        """Add rows as a new part; a rerun appends them again."""
+        path = self.stage(name, df, partition_by)
+        self.commit(parts={name: [path]})
+        return self.read(name)
 
     def reset(self, schemas: dict[str, T.StructType]) -> None:
         """Drop the listed tables and recreate them empty."""
-        switches = {}
-        for name, schema in schemas.items():
-            switches[name] = self.stage(name, self.spark.createDataFrame([], schema))
-        self._commit([("table", n, p) for n, p in switches.items()])
+        empty = {n: self.stage(n, self.spark.createDataFrame([], s)) for n, s in schemas.items()}
+        self.commit(tables=empty)
 
     def insert_ignore(self, name: str, new: DataFrame, keys: list, order: list | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet (first new row wins)."""
-        target = self.read(name)
-        add = insert_ignore_new_rows(target, new, keys, order)
-        return self.append(name, add)
+        return self.append(name, insert_ignore_new_rows(self.read(name), new, keys, order))
 
     def upsert(self, name: str, new: DataFrame, keys: list, order: list | None = None,
                keep: list | None = None) -> DataFrame:
