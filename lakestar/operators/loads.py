@@ -166,10 +166,15 @@ class TableStore:
         return self._cache
 
     def commit(self, tables: dict[str, str] | None = None, parts: dict[str, list[str]] | None = None,
-               unit: str | None = None) -> None:
-        """Make staged folders visible, and mark ``unit`` done, in one record file."""
+               unit: str | None = None, slots: dict[str, dict[str, str]] | None = None) -> None:
+        """Make staged folders visible, and mark ``unit`` done, in one record file.
+
+        ``slots`` maps a table to {slot: folder}: the folder replaces that
+        slot (a partition of the key space, such as one year) only.
+        """
         recs = [("table", n, p) for n, p in (tables or {}).items()]
         recs += [("part", n, p) for n, ps in (parts or {}).items() for p in ps]
+        recs += [("slot", n, f"{k}\t{p}") for n, sl in (slots or {}).items() for k, p in sl.items()]
         if unit is not None:
             recs.append(("unit", unit, ""))
         seq = time.time_ns()
@@ -180,15 +185,35 @@ class TableStore:
         self._cache = None
 
     def _state(self, name: str) -> tuple[str | None, list[str]]:
-        base, parts = None, []
+        base, parts, slots = None, [], {}
         for r in self._records():
             if r["name"] != name:
                 continue
             if r["kind"] == "table":
-                base, parts = r["value"], []
+                base, parts, slots = r["value"], [], {}
             elif r["kind"] == "part" and r["value"] not in parts:
                 parts.append(r["value"])
-        return base, parts
+            elif r["kind"] == "slot":
+                k, p = r["value"].split("\t", 1)
+                slots[k] = p
+        return base, parts + [slots[k] for k in sorted(slots)]
+
+    def slot(self, name: str, key: str) -> DataFrame | None:
+        """The rows of one slot of a table, or None."""
+        for r in reversed(self._records()):
+            if r["name"] == name and r["kind"] == "table":
+                return None
+            if r["name"] == name and r["kind"] == "slot" and r["value"].split("\t", 1)[0] == key:
+                return self.spark.read.parquet(r["value"].split("\t", 1)[1])
+        return None
+
+    def max_value(self, name: str, column: str) -> int:
+        """Largest value of an integer column, or -1 when the table is empty or absent."""
+        df = self.read(name)
+        if df is None:
+            return -1
+        v = df.agg(F.max(column)).first()[0]
+        return -1 if v is None else int(v)
 
     def done(self, unit: str) -> bool:
         return any(r["kind"] == "unit" and r["name"] == unit for r in self._records())
