@@ -31,7 +31,7 @@ def surrogate_key(df: DataFrame, order: list, name: str = "id", start: int = 1)
                  .withColumn("_pos", F.monotonically_increasing_id())
                  .checkpoint(eager=True))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.orderBy(F.col("_pid").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: a window over it is a window over a few thousand rows at most
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return (ordered.join(F.broadcast(offsets), "_pid")

@@ -107,18 +107,18 @@ def survey_rows_by_year(spark, root):
     count is persons times families, without exploding the families."""
     p = survey.conditions_per_person(_persons(spark, root))
     return (p.groupBy(F.col("SRVY_YR").cast("int").alias("year"))
-            .agg(F.sum("families").cast("bigint").alias("rows")).orderBy("year"))
+            .agg(F.sum("families").cast("bigint").alias("rows")).orderBy(F.col("year").asc_nulls_last()))
 
 
 def weather_rows_by_year(spark, root):
     w = sensors.weather_rows(_readings(spark, root))
-    return w.groupBy("year").agg(F.count(F.lit(1)).alias("rows")).orderBy("year")
+    return w.groupBy("year").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col("year").asc_nulls_last())
 
 
 def conditions_by_interview_month(spark, root):
     p = survey.conditions_per_person(_persons(spark, root))
     return (p.groupBy(F.col("SRVY_YR").cast("int").alias("year"), F.col("INTV_MON").cast("int").alias("month"))
-            .agg(F.sum("conditions").cast("bigint").alias("conditions")).orderBy("year", "month"))
+            .agg(F.sum("conditions").cast("bigint").alias("conditions")).orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 
 def conditions_by_onset_month(spark, root):
@@ -131,7 +131,7 @@ def conditions_by_onset_month(spark, root):
 def particulate_by_month(spark, root):
     w = sensors.weather_rows(_readings(spark, root))
     return (w.groupBy("year", "month").agg(F.avg("aqi_prev_month_avg").alias("pm25"))
-            .orderBy("year", "month"))
+            .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 
 def particulate_moving_average(spark, root):

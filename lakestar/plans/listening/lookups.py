@@ -114,24 +114,24 @@ def user_session_playlist(log: DataFrame, user: str = "42") -> DataFrame:
     """The user's longest session (fewest id on ties) as a playlist."""
     rows = with_artist(log).where(F.col("userId") == user)
     per = rows.groupBy("sessionId").agg(F.count_distinct("itemInSession").alias("n"))
-    best = top_k(per, [F.col("n").desc(), F.col("sessionId").asc()], 1).select("sessionId")
+    best = top_k(per, [F.col("n").desc(), F.col("sessionId").asc_nulls_last()], 1).select("sessionId")
     return (rows.join(F.broadcast(best), "sessionId", "left_semi")
             .dropDuplicates(["itemInSession"])
             .select(F.col("itemInSession").alias("item_in_session"), "artist",
                     F.col("song").alias("song_title"), F.col("firstName").alias("first_name"),
                     F.col("lastName").alias("last_name"))
-            .orderBy("item_in_session"))
+            .orderBy(F.col("item_in_session").asc_nulls_last()))
 
 
 def title_listeners(log: DataFrame) -> DataFrame:
     """Listeners of the song title with the most distinct users."""
     rows = with_artist(log).withColumn("user_id", user_id()).where(F.col("user_id").isNotNull())
     per = rows.groupBy("song").agg(F.count_distinct("user_id").alias("n"))
-    best = top_k(per, [F.col("n").desc(), F.col("song").asc()], 1).select("song")
+    best = top_k(per, [F.col("n").desc(), F.col("song").asc_nulls_last()], 1).select("song")
     t = rows.join(F.broadcast(best), "song", "left_semi").select(
         "user_id", "ts", "sessionId", "itemInSession", F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"))
-    return latest_by_key(t, ["user_id"], latest_order(), ["first_name", "last_name"]).orderBy("user_id")
+    return latest_by_key(t, ["user_id"], latest_order(), ["first_name", "last_name"]).orderBy(F.col("user_id").asc_nulls_last())
 
 
 # ------------------------------------------------- queries over a folder

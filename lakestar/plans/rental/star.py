@@ -201,7 +201,7 @@ def grouping_levels_report(star: dict[str, DataFrame], k: int = 5) -> DataFrame:
 def film_city_month_report(star: dict[str, DataFrame]) -> DataFrame:
     f = _sales_with(star, "date", "movie", "customer")
     return (f.groupBy("title", "city", "month").agg(F.sum("sales_amount").alias("revenue"))
-             .orderBy("title", "city", "month", F.col("revenue").desc()))
+             .orderBy(*[F.col(c).asc_nulls_last() for c in ("title", "city", "month")], F.col("revenue").desc()))
 
 
 def day_rating_city_cells(star: dict[str, DataFrame]) -> DataFrame:
@@ -210,7 +210,7 @@ def day_rating_city_cells(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def top_cells(cells: DataFrame, k: int, ties=("day", "rating", "city")) -> DataFrame:
-    return top_k(cells, [F.col("revenue").desc(), *[F.col(c).asc() for c in ties]], k).select(
+    return top_k(cells, [F.col("revenue").desc(), *[F.col(c).asc_nulls_last() for c in ties]], k).select(
         "day", "rating", "city", "revenue")
 
 
@@ -225,7 +225,7 @@ def olap_slice(star: dict[str, DataFrame], rating: str = "PG-13", k: int = 20) -
 def top_customer_cities(star: dict[str, DataFrame], n: int) -> DataFrame:
     f = _sales_with(star, "customer")
     tot = f.groupBy("city").agg(F.sum("sales_amount").alias("_r"))
-    return top_k(tot, [F.col("_r").desc(), F.col("city").asc()], n).select("city")
+    return top_k(tot, [F.col("_r").desc(), F.col("city").asc_nulls_last()], n).select("city")
 
 
 def olap_dice(star: dict[str, DataFrame], ratings=("PG-13", "PG"), days=(1, 15, 30),
@@ -257,7 +257,7 @@ def payment_details_report(src: dict[str, DataFrame]) -> DataFrame:
     return (payment_rows(src)
             .select("payment_id", "title", "city", F.month("payment_date").alias("month"), "amount",
                     "payment_date")
-            .orderBy("payment_date", "payment_id").drop("payment_date"))
+            .orderBy(F.col("payment_date").asc_nulls_last(), F.col("payment_id").asc_nulls_last()).drop("payment_date"))
 
 
 def top_grossing_films_report(src: dict[str, DataFrame], k: int = 10) -> DataFrame:
@@ -267,7 +267,7 @@ def top_grossing_films_report(src: dict[str, DataFrame], k: int = 10) -> DataFra
             .join(src["rental"].select("rental_id", "inventory_id"), "rental_id")
             .join(inv, "inventory_id").join(film, "film_id"))
     agg = rows.groupBy("title").agg(F.sum("amount").alias("revenue"))
-    return top_k(agg, [F.col("revenue").desc(), F.col("title").asc()], k)
+    return top_k(agg, [F.col("revenue").desc(), F.col("title").asc_nulls_last()], k)
 
 
 def top_grossing_cities_report(src: dict[str, DataFrame], k: int = 10) -> DataFrame:
@@ -277,18 +277,18 @@ def top_grossing_cities_report(src: dict[str, DataFrame], k: int = 10) -> DataFr
             .join(src["rental"].select("rental_id", "customer_id"), "rental_id")
             .join(cust, "customer_id"))
     agg = rows.groupBy("city").agg(F.sum("amount").alias("revenue"))
-    return top_k(agg, [F.col("revenue").desc(), F.col("city").asc()], k)
+    return top_k(agg, [F.col("revenue").desc(), F.col("city").asc_nulls_last()], k)
 
 
 def revenue_by_month_number_report(payment: DataFrame, k: int = 10) -> DataFrame:
     agg = (payment.groupBy(F.month("payment_date").alias("month"))
                   .agg(F.sum("amount").alias("revenue")))
-    return top_k(agg, [F.col("revenue").desc(), F.col("month").asc()], k)
+    return top_k(agg, [F.col("revenue").desc(), F.col("month").asc_nulls_last()], k)
 
 
 def top_districts_report(address: DataFrame, k: int = 10) -> DataFrame:
     agg = address.groupBy("district").agg(F.count(F.lit(1)).alias("addresses"))
-    return top_k(agg, [F.col("addresses").desc(), F.col("district").asc()], k)
+    return top_k(agg, [F.col("addresses").desc(), F.col("district").asc_nulls_last()], k)
 
 
 def denormalize_payments(src: dict[str, DataFrame]) -> DataFrame:

@@ -33,4 +33,4 @@ def top_rated_products(reviews: DataFrame, year: int = 1995, k: int = 5) -> Data
     is a date range so it reaches the scan."""
     r = reviews.where(F.col("review_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31)))
     agg = r.groupBy("product_title").agg(F.avg("review_rating").alias("avg_rating"))
-    return top_k(agg, [F.col("avg_rating").desc(), F.col("product_title").asc()], k)
+    return top_k(agg, [F.col("avg_rating").desc(), F.col("product_title").asc_nulls_last()], k)

@@ -62,7 +62,7 @@ def brand_year_revenue(lineorder: DataFrame, part: DataFrame, supplier: DataFram
     s = supplier.where(F.col("region") == region).select("suppkey")
     j = lineorder.join(p, "partkey").join(s, "suppkey")
     return (j.groupBy(F.year("orderdate").alias("year"), "brand")
-            .agg(F.sum("revenue").alias("revenue")).orderBy("year", "brand"))
+            .agg(F.sum("revenue").alias("revenue")).orderBy(F.col("year").asc_nulls_last(), F.col("brand").asc_nulls_last()))
 
 
 def city_drill(lineorder: DataFrame, customer: DataFrame, supplier: DataFrame,
@@ -77,7 +77,7 @@ def city_drill(lineorder: DataFrame, customer: DataFrame, supplier: DataFrame,
     j = lo.join(c, "custkey").join(s, "suppkey")
     return (j.groupBy("customer_city", "supplier_city", F.year("orderdate").alias("year"))
             .agg(F.sum("revenue").alias("revenue"))
-            .orderBy("year", F.col("revenue").desc()))
+            .orderBy(F.col("year").asc_nulls_last(), F.col("revenue").desc()))
 
 
 def colocated_daily(lineorder: DataFrame, part: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def colocated_daily(lineorder: DataFrame, part: DataFrame) -> DataFrame:
     j = lineorder.join(part.select("partkey"), "partkey", "left_semi")
     return (j.groupBy(F.col("orderdate").alias("order_date"))
             .agg(F.sum(F.col("extendedprice") * F.col("discount")).cast("double").alias("revenue"))
-            .orderBy("order_date"))
+            .orderBy(F.col("order_date").asc_nulls_last()))
 
 
 def write_delimited_gzip(df: DataFrame, path: str, parts: int, sep: str = "|") -> None:

@@ -30,7 +30,7 @@ def normal_forms(sales: DataFrame) -> dict[str, DataFrame]:
     lines = one.select("transaction_id", "position", "album")
     cashiers = split_table(one, [], ["cashier"])
     cashiers = cashiers.select(unique_id().alias("cashier_id"), F.col("cashier").alias("cashier_name"))
-    header3 = (header.join(cashiers, header.cashier == cashiers.cashier_name)
+    header3 = (header.join(cashiers, header.cashier.eqNullSafe(cashiers.cashier_name))
                .select("transaction_id", "customer_id", "cashier_id", "year"))
     return {"sales_2nf": header, "sale_lines": lines, "cashiers": cashiers, "sales_3nf": header3}
 
