@@ -46,8 +46,11 @@ def exposure_corr(persons: DataFrame, region_month: DataFrame) -> DataFrame:
              .withColumn("month_idx", month_index(F.col("year"), F.col("month")) - 1))
     j = cells.join(region_month.select("region_c", "month_idx", "pm25"), ["region_c", "month_idx"])
     n = F.count(F.lit(1))
-    ok = (n >= 2) & (F.stddev_pop("pm25") > 0) & (F.stddev_pop("share") > 0)
-    return j.agg(n.alias("cells"), F.when(ok, F.corr("pm25", "share")).alias("correlation"))
+    sx, sy = F.stddev_pop("pm25"), F.stddev_pop("share")
+    # Pearson's r as cov / (sx * sy); null with fewer than two cells or no spread
+    r = F.try_divide(F.covar_pop("pm25", "share"), sx * sy)
+    ok = (n >= 2) & (sx > 0) & (sy > 0)
+    return j.agg(n.alias("cells"), F.when(ok, r).alias("correlation"))
 
 
 # ------------------------------------------------- queries over a folder

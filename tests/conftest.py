@@ -7,7 +7,7 @@ from lakestar.session import build_session
 
 
 def data_dir(scale: str = "sf0.001") -> str:
-    """Folder of one scale of the test tables, from TEST_DATA_DIR."""
+    """Folder of one scale of the test tables (or of the copy with odd rows), from TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
