@@ -11,6 +11,7 @@ survey year, so upserting a year rewrites that year only.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,26 +80,51 @@ def empty_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     }
 
 
-def load_year(store: TableStore, year: int, readings: DataFrame | None, persons: DataFrame | None) -> None:
-    """Load one year's readings and survey records and commit them as one unit."""
+def load_year(store: TableStore, year: int, readings: DataFrame | None, persons: DataFrame | None,
+              parallel: int = 4) -> None:
+    """Load one year's readings and survey records and commit them as one unit.
+
+    The year's tables are written by independent Spark jobs submitted
+    together, so small tables do not wait for one another; nothing is
+    visible until the single commit at the end.
+    """
     unit = f"year-{year}"
     if store.done(unit):
         return
-    tables, parts, slots = {}, {}, {}
+    store._records()  # read the commit log once, before the jobs run
+    jobs = {}
     if readings is not None:
-        parts["region"] = [store.stage("region", insert_ignore_new_rows(
-            store.read("region"), sensors.build_regions(store.spark), ["region_c"]))]
-        parts["state"] = [store.stage("state", insert_ignore_new_rows(
-            store.read("state"), sensors.build_states(readings), ["state_c"], ["state_n"]))]
-        parts["county"] = [store.stage("county", _new_rows_with_ids(
-            store, "county", sensors.county_rows(readings), ["county_c", "state_c"]))]
-        tables["weather"] = store.stage("weather", weather_upsert(store, sensors.weather_rows(readings)))
+        # the year's readings feed three tables: read them once
+        readings = readings.persist()
+        jobs[("part", "state")] = lambda: store.stage("state", insert_ignore_new_rows(
+            store.read("state"), sensors.build_states(readings), ["state_c"], ["state_n"]))
+        jobs[("part", "county")] = lambda: store.stage("county", _new_rows_with_ids(
+            store, "county", sensors.county_rows(readings), ["county_c", "state_c"]))
+        jobs[("table", "weather")] = lambda: store.stage(
+            "weather", weather_upsert(store, sensors.weather_rows(readings)))
     if persons is not None:
-        fact = survey.build_survey_fact(persons)
-        merged = upsert(store.slot("nhis", str(year)), fact, NHIS_KEY)
-        slots["nhis"] = {str(year): store.stage("nhis", merged)}
-        parts["problems"] = [store.stage("problems", _new_rows_with_ids(
-            store, "problems", survey.problem_rows(fact), ["name"]))]
+        def survey_year():
+            fact = survey.build_survey_fact(persons)
+            nhis = store.stage("nhis", upsert(store.slot("nhis", str(year)), fact, NHIS_KEY))
+            written = store.spark.read.parquet(nhis)
+            problems = store.stage("problems", _new_rows_with_ids(
+                store, "problems", survey.problem_rows(written), ["name"]))
+            return nhis, problems
+        jobs[("survey", "nhis")] = survey_year
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        done = {k: pool.submit(fn) for k, fn in jobs.items()}
+        results = {k: f.result() for k, f in done.items()}
+    if readings is not None:
+        readings.unpersist()
+    tables, parts, slots = {}, {}, {}
+    for (kind, name), value in results.items():
+        if kind == "table":
+            tables[name] = value
+        elif kind == "part":
+            parts[name] = [value]
+        else:
+            slots["nhis"] = {str(year): value[0]}
+            parts["problems"] = [value[1]]
     store.commit(tables=tables, parts=parts, slots=slots, unit=unit)
 
 
@@ -113,6 +139,8 @@ def load_health_environment(spark: SparkSession, readings_of: Callable[[int], Da
     store = TableStore(spark, target)
     if not store.exists("region"):
         store.reset(empty_schemas(spark))
+        # the four census regions are fixed: seed them with the tables
+        store.insert_ignore("region", sensors.build_regions(spark), ["region_c"])
     for year in sorted(set(sensor_years) | set(survey_years)):
         load_year(store, year, readings_of(year) if year in sensor_years else None,
                   persons_of(year) if year in survey_years else None)

@@ -151,7 +151,7 @@ def exposure_correlation(spark, root):
 
 
 def adult_share_by_region(spark, root):
-    p = survey.kept_persons(_persons(spark, root))
+    p = survey.kept_persons(_persons(spark, root), ["REGION", "AGE_P"])
     out = group_share(p, "REGION", F.col("AGE_P") >= 18, [1, 2, 3, 4], "adults", "share")
     return out.select(F.col("REGION").cast("int").alias("region"), "adults", "share")
 

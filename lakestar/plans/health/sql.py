@@ -172,3 +172,12 @@ SELECT count(*) AS cells,
        CASE WHEN count(*) >= 2 AND stddev_pop(pm25) > 0 AND stddev_pop(share) > 0 THEN corr(pm25, share) END AS correlation
 FROM j
 """
+
+HEALTH_ENVIRONMENT_COUNTS = SURVEY_ROWS.replace("WITH ", "WITH " + WEATHER_CTE + ",\n", 1) + """
+SELECT 'region' AS table_name, 4 AS rows
+UNION ALL SELECT 'state', (SELECT count(DISTINCT state_code) FROM daily_readings)
+UNION ALL SELECT 'county', (SELECT count(*) FROM (SELECT DISTINCT county_code, state_code FROM daily_readings))
+UNION ALL SELECT 'weather', (SELECT count(*) FROM weather)
+UNION ALL SELECT 'nhis', (SELECT count(*) FROM g)
+UNION ALL SELECT 'problems', (SELECT count(DISTINCT code) FROM g)
+"""
