@@ -241,6 +241,25 @@ class TableStore:
         self.commit(tables={name: path})
         return self.spark.read.parquet(path)
 
+    def replace_all(self, frames: dict[str, DataFrame], parallel: int = 4,
+                    parts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """Replace several tables (and append ``parts``) with one commit.
+
+        The tables are written by concurrent Spark jobs; readers switch to
+        all of them at once, so they never see a half-loaded star.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        self._records()
+        parts = parts or {}
+        jobs = {("table", n): df for n, df in frames.items()}
+        jobs.update({("part", n): df for n, df in parts.items()})
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            futures = {k: pool.submit(self.stage, k[1], df) for k, df in jobs.items()}
+            paths = {k: f.result() for k, f in futures.items()}
+        self.commit(tables={n: p for (k, n), p in paths.items() if k == "table"},
+                    parts={n: [p] for (k, n), p in paths.items() if k == "part"})
+        return {n: self.read(n) for n in list(frames) + list(parts)}
+
     def append(self, name: str, df: DataFrame, partition_by: list | None = None) -> DataFrame:
         """Add rows as a new part; a rerun appends them again."""
         path = self.stage(name, df, partition_by)

@@ -129,9 +129,7 @@ def load_star(spark: SparkSession, src: dict[str, DataFrame], target: str,
     store = TableStore(spark, target)
     star = build_star(src, as_of)
     store.reset({n: star[n].schema for n in STAR_TABLES})
-    stored = {}
-    for n in STAR_TABLES[:-1]:
-        stored[n] = store.replace(n, star[n])
+    stored = store.replace_all({n: star[n] for n in STAR_TABLES[:-1]})
     fact = build_fact_sales(src["payment"], src["rental"], src["inventory"],
                             stored["dim_movie"], stored["dim_store"], stored["dim_customer"])
     stored["fact_sales"] = store.replace("fact_sales", fact)
