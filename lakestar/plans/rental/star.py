@@ -1,9 +1,10 @@
 """Film-rental store: normalised tables -> sales star -> slice, dice, cube.
 
 The store's fixed reference tables (films, languages, stores, inventory)
-are small and are broadcast after a size check; payments, rentals,
-customers and addresses grow with the business and are joined by shuffle
-(or by broadcast once adaptive execution has measured them).
+are small: Spark's planner broadcasts them because their file statistics
+are under its broadcast threshold.  Payments, rentals, customers and
+addresses grow with the business and are joined by shuffle, unless
+adaptive execution measures a filtered side small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.functions import date_key, is_weekend
-from lakestar.operators.joins import broadcast_bounded
 from lakestar.operators.keys import unique_id
 from lakestar.operators.loads import TableStore
 from lakestar.operators.olap import agg_cube, top_k
@@ -62,7 +62,7 @@ def build_dim_customer(patron: DataFrame, address: DataFrame, as_of=DEFAULT_AS_O
 def build_dim_movie(film: DataFrame, film_language: DataFrame) -> DataFrame:
     """Films with the names of their language (required) and original
     language (optional): one dimension joined in two roles."""
-    lang = broadcast_bounded(film_language.select("language_id", F.rtrim("name").alias("name")))
+    lang = (film_language.select("language_id", F.rtrim("name").alias("name")))
     lang1 = lang.select(F.col("language_id").alias("_lid"), F.col("name").alias("language"))
     lang2 = lang.select(F.col("language_id").alias("_oid"), F.col("name").alias("original_language"))
     return (film.join(lang1, film.language_id == lang1._lid, "inner")
@@ -76,7 +76,7 @@ def build_dim_store(rental_store: DataFrame, address: DataFrame, as_of=DEFAULT_A
     """Stores with address geography and manager."""
     a = address.select("address_id", "address", "address2", "district", "city", "country",
                        "postal_code")
-    return broadcast_bounded(rental_store).join(a, "address_id", "inner").select(
+    return (rental_store).join(a, "address_id", "inner").select(
         F.col("store_id").alias("store_key"), "store_id", "address", "address2", "district",
         "city", "country", "postal_code", "manager_first_name", "manager_last_name",
         F.lit(as_of).alias("start_date"), F.lit(as_of).alias("end_date"))
@@ -91,9 +91,9 @@ def build_fact_sales(payment: DataFrame, rental: DataFrame, inventory: DataFrame
     shuffle join on rental id, and the copy, film and store lookups ride on
     broadcasts of the fixed tables.
     """
-    inv = broadcast_bounded(inventory.select("inventory_id", "film_id", "store_id"))
-    movies = broadcast_bounded(dim_movie.select(F.col("movie_key").alias("film_id")))
-    stores = broadcast_bounded(dim_store.select(F.col("store_key").alias("store_id")))
+    inv = (inventory.select("inventory_id", "film_id", "store_id"))
+    movies = (dim_movie.select(F.col("movie_key").alias("film_id")))
+    stores = (dim_store.select(F.col("store_key").alias("store_id")))
     customers = dim_customer.select(F.col("customer_key").alias("customer_id"))
     p = payment.select("payment_id", "customer_id", "rental_id", "amount", "payment_date")
     r = rental.select("rental_id", "inventory_id")
@@ -166,11 +166,11 @@ def _sales_with(star: dict[str, DataFrame], *parts: str) -> DataFrame:
     if "date" in parts:
         f = f.join(star["dim_date"].select("date_key", "month", "day"), "date_key")
     if "movie" in parts:
-        f = f.join(broadcast_bounded(star["dim_movie"].select("movie_key", "title", "rating")), "movie_key")
+        f = f.join((star["dim_movie"].select("movie_key", "title", "rating")), "movie_key")
     if "customer" in parts:
         f = f.join(star["dim_customer"].select("customer_key", "city"), "customer_key")
     if "store" in parts:
-        f = f.join(broadcast_bounded(star["dim_store"].select("store_key", F.col("country"))), "store_key")
+        f = f.join((star["dim_store"].select("store_key", F.col("country"))), "store_key")
     return f
 
 
@@ -242,8 +242,8 @@ def olap_dice(star: dict[str, DataFrame], ratings=("PG-13", "PG"), days=(1, 15,
 
 def payment_rows(src: dict[str, DataFrame]) -> DataFrame:
     """Payments with film title and paying customer's city."""
-    film = broadcast_bounded(src["film"].select("film_id", "title"))
-    inv = broadcast_bounded(src["inventory"].select("inventory_id", "film_id"))
+    film = (src["film"].select("film_id", "title"))
+    inv = (src["inventory"].select("inventory_id", "film_id"))
     cust = src["patron"].select("customer_id", "address_id").join(
         src["address"].select("address_id", "city"), "address_id")
     return (src["payment"].select("payment_id", "customer_id", "rental_id", "amount", "payment_date")
@@ -259,8 +259,8 @@ def payment_details_report(src: dict[str, DataFrame]) -> DataFrame:
 
 
 def top_grossing_films_report(src: dict[str, DataFrame], k: int = 10) -> DataFrame:
-    film = broadcast_bounded(src["film"].select("film_id", "title"))
-    inv = broadcast_bounded(src["inventory"].select("inventory_id", "film_id"))
+    film = (src["film"].select("film_id", "title"))
+    inv = (src["inventory"].select("inventory_id", "film_id"))
     rows = (src["payment"].select("rental_id", "amount")
             .join(src["rental"].select("rental_id", "inventory_id"), "rental_id")
             .join(inv, "inventory_id").join(film, "film_id"))
@@ -291,18 +291,18 @@ def top_districts_report(address: DataFrame, k: int = 10) -> DataFrame:
 
 def denormalize_payments(src: dict[str, DataFrame]) -> DataFrame:
     """Payments pre-joined with customer geography, film and store country."""
-    film = broadcast_bounded(src["film"].select("film_id", "title", "rating"))
-    inv = broadcast_bounded(src["inventory"].select("inventory_id", "film_id", "store_id"))
+    film = (src["film"].select("film_id", "title", "rating"))
+    inv = (src["inventory"].select("inventory_id", "film_id", "store_id"))
     addr = src["address"].select("address_id", "city", "country")
     cust = (src["patron"].select("customer_id", "address_id").join(addr, "address_id")
             .select("customer_id", F.col("city").alias("customer_city"),
                     F.col("country").alias("customer_country")))
-    store = (broadcast_bounded(src["rental_store"].select("store_id", "address_id"))
+    store = ((src["rental_store"].select("store_id", "address_id"))
              .join(addr, "address_id").select("store_id", F.col("country").alias("store_country")))
     return (src["payment"].select("payment_id", "payment_date", "amount", "rental_id", "customer_id")
             .join(src["rental"].select("rental_id", "inventory_id"), "rental_id")
             .join(inv, "inventory_id").join(film, "film_id").join(cust, "customer_id")
-            .join(F.broadcast(store), "store_id")
+            .join(store, "store_id")
             .select("payment_id", "payment_date", "amount", "rental_id", "customer_id",
                     "customer_city", "customer_country", "film_id", "title", "rating",
                     "store_id", "store_country"))
