@@ -114,11 +114,15 @@ def insert_ignore_new_rows(target: DataFrame | None, new: DataFrame, keys: list,
 
 
 def upsert(target: DataFrame | None, new: DataFrame, keys: list, order: list | None = None,
-           keep: list | None = None) -> DataFrame:
+           keep: list | None = None, new_is_unique: bool = False) -> DataFrame:
     """``ON CONFLICT DO UPDATE``: the last new row per key replaces the stored
     row's columns, nulls included; columns in ``keep`` (such as a serial id)
-    keep their stored value."""
-    latest = _first_per_key(new, keys, order, latest=True)
+    keep their stored value.
+
+    ``new_is_unique`` says the batch has one row per key by construction
+    (it was grouped by the key, say), which saves a shuffle of the batch.
+    """
+    latest = new if new_is_unique else _first_per_key(new, keys, order, latest=True)
     if target is None:
         return latest
     keep = keep or []
@@ -276,9 +280,9 @@ class TableStore:
         return self.append(name, insert_ignore_new_rows(self.read(name), new, keys, order))
 
     def upsert(self, name: str, new: DataFrame, keys: list, order: list | None = None,
-               keep: list | None = None) -> DataFrame:
+               keep: list | None = None, new_is_unique: bool = False) -> DataFrame:
         """Rewrite the table with the last new row per key replacing the stored one."""
-        return self.replace(name, upsert(self.read(name), new, keys, order, keep))
+        return self.replace(name, upsert(self.read(name), new, keys, order, keep, new_is_unique))
 
     def counts(self, names: list[str]) -> DataFrame:
         """Row count of each table, as (table_name, rows)."""

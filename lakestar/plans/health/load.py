@@ -26,6 +26,8 @@ SURVEY_YEARS = (2015, 2016, 2017, 2018)
 TABLES = ("region", "state", "county", "weather", "nhis", "problems")
 
 WEATHER_KEY = ["state_c", "county_c", "year", "month"]
+# The survey fact is unique on this key by construction: persons are
+# distinct records, and each has one row per condition family.
 NHIS_KEY = ["fpx", "fmx", "hhx", "year", "line"]
 
 
@@ -45,8 +47,9 @@ def weather_upsert(store: TableStore, rows: DataFrame) -> DataFrame:
     """Upsert monthly weather on its key: a later load replaces the
     measures, nulls included, and a stored row keeps its id."""
     stored = store.read("weather")
+    # monthly rows are grouped by their key, so the batch is unique on it
     merged = upsert(stored, rows.withColumn("id", F.lit(None).cast("bigint")).select(
-        "id", *rows.columns), WEATHER_KEY, keep=["id"])
+        "id", *rows.columns), WEATHER_KEY, keep=["id"], new_is_unique=True)
     return _with_ids(merged, store.max_value("weather", "id"))
 
 
@@ -105,7 +108,8 @@ def load_year(store: TableStore, year: int, readings: DataFrame | None, persons:
     if persons is not None:
         def survey_year():
             fact = survey.build_survey_fact(persons)
-            nhis = store.stage("nhis", upsert(store.slot("nhis", str(year)), fact, NHIS_KEY))
+            nhis = store.stage("nhis", upsert(store.slot("nhis", str(year)), fact, NHIS_KEY,
+                                              new_is_unique=True))
             written = store.spark.read.parquet(nhis)
             problems = store.stage("problems", _new_rows_with_ids(
                 store, "problems", survey.problem_rows(written), ["name"]))

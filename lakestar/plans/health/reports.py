@@ -79,7 +79,8 @@ def weather_monthly_load(spark, root):
 
 def survey_fact_load(spark, root):
     store = TableStore(spark, run_folder(spark, "nhis"))
-    return store.upsert("nhis", survey.build_survey_fact(_persons(spark, root)), load.NHIS_KEY)
+    return store.upsert("nhis", survey.build_survey_fact(_persons(spark, root)), load.NHIS_KEY,
+                        new_is_unique=True)
 
 
 def state_dim(spark, root):
