@@ -270,10 +270,17 @@ class TableStore:
         self.commit(parts={name: [path]})
         return self.read(name)
 
-    def reset(self, schemas: dict[str, T.StructType]) -> None:
-        """Drop the listed tables and recreate them empty."""
-        empty = {n: self.stage(n, self.spark.createDataFrame([], s)) for n, s in schemas.items()}
-        self.commit(tables=empty)
+    def reset(self, schemas: dict[str, T.StructType], seed: dict[str, DataFrame] | None = None,
+              parallel: int = 4) -> None:
+        """Drop the listed tables and recreate them, empty or with ``seed`` rows,
+        in one commit."""
+        from concurrent.futures import ThreadPoolExecutor
+        seed = seed or {}
+        frames = {n: seed[n].select(*s.fieldNames()) if n in seed else self.spark.createDataFrame([], s)
+                  for n, s in schemas.items()}
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            futures = {n: pool.submit(self.stage, n, df) for n, df in frames.items()}
+            self.commit(tables={n: f.result() for n, f in futures.items()})
 
     def insert_ignore(self, name: str, new: DataFrame, keys: list, order: list | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet (first new row wins)."""

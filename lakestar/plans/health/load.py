@@ -142,9 +142,8 @@ def load_health_environment(spark: SparkSession, readings_of: Callable[[int], Da
     """
     store = TableStore(spark, target)
     if not store.exists("region"):
-        store.reset(empty_schemas(spark))
         # the four census regions are fixed: seed them with the tables
-        store.insert_ignore("region", sensors.build_regions(spark), ["region_c"])
+        store.reset(empty_schemas(spark), seed={"region": sensors.build_regions(spark)})
     for year in sorted(set(sensor_years) | set(survey_years)):
         load_year(store, year, readings_of(year) if year in sensor_years else None,
                   persons_of(year) if year in survey_years else None)

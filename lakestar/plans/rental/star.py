@@ -258,6 +258,14 @@ def payment_details_report(src: dict[str, DataFrame]) -> DataFrame:
             .orderBy(F.col("payment_date").asc_nulls_last(), F.col("payment_id").asc_nulls_last()).drop("payment_date"))
 
 
+def film_city_month_3nf(src: dict[str, DataFrame]) -> DataFrame:
+    """Revenue by film title, paying customer's city and month, straight from
+    the normalised tables (the star form is ``film_city_month_report``)."""
+    rows = payment_rows(src).withColumn("month", F.month("payment_date").cast("smallint"))
+    return (rows.groupBy("title", "city", "month").agg(F.sum("amount").alias("revenue"))
+            .orderBy(*[F.col(c).asc_nulls_last() for c in ("title", "city", "month")], F.col("revenue").desc()))
+
+
 def top_grossing_films_report(src: dict[str, DataFrame], k: int = 10) -> DataFrame:
     film = (src["film"].select("film_id", "title"))
     inv = (src["inventory"].select("inventory_id", "film_id"))

@@ -53,3 +53,29 @@ def rejoin(sale_lines: DataFrame, sales_3nf: DataFrame, cashiers: DataFrame) ->
 def sales_by_cashier(sales: DataFrame) -> DataFrame:
     """Total amount per cashier; null amounts add nothing."""
     return sales.groupBy("cashier").agg(F.sum("amount").alias("total"))
+
+
+def transaction_details(sales_2nf: DataFrame, sale_lines: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Sales with cashier, album and amount: the normal-form tables joined
+    back, the amount repeating on each album line of a sale."""
+    return (sale_lines.join(sales_2nf, "transaction_id").join(amounts, "transaction_id")
+            .select("transaction_id", "customer_id", "cashier", "year", "album", "amount"))
+
+
+def big_spenders(transactions: DataFrame, customers: DataFrame, stores: DataFrame, items: DataFrame,
+                 over: float = 30) -> DataFrame:
+    """Customer, store, item and rewards status of purchases above an amount.
+
+    ``transactions``: customer_id, store_id, spent; ``customers``:
+    customer_id, name, rewards; ``stores``: store_id, state; ``items``:
+    customer_id, item_name.
+    """
+    t = transactions.where(F.col("spent") > over)
+    return (t.join(customers, "customer_id").join(stores, "store_id").join(items, "customer_id")
+            .select("name", "store_id", "state", "item_name", "rewards"))
+
+
+def customer_spend(transactions: DataFrame, customer_id) -> DataFrame:
+    """One customer's total spend."""
+    return (transactions.where(F.col("customer_id") == customer_id)
+            .groupBy("customer_id").agg(F.sum("spent").alias("total")))

@@ -56,3 +56,26 @@ def test_normal_forms_rejoin_to_first_normal_form(spark):
         spark.createDataFrame([("Sam", 40.0), ("Sam", 19.0), ("Bob", 45.0)], "cashier string, amount double")
     ).collect()}
     assert totals == {"Sam": 59.0, "Bob": 45.0}
+
+
+def test_star_and_normalised_forms_agree(spark):
+    src = rental.read_sources(spark, data_dir())
+    star = rental.film_city_month_report(rental.build_star(src))
+    flat = rental.film_city_month_3nf(src)
+    # the star keeps payments whose chain resolves; the normalised form does too
+    a = sorted((r.title, r.city, r.month, float(r.revenue)) for r in star.collect())
+    b = sorted((r.title, r.city, r.month, float(r.revenue)) for r in flat.collect())
+    assert a == b
+
+
+def test_store_star_reports(spark):
+    from lakestar.plans import store
+    # made-up store star: two customers at store 1 in CA
+    tx = spark.createDataFrame([(1, 1, 20.50), (2, 1, 35.21)], "customer_id int, store_id int, spent double")
+    customers = spark.createDataFrame([(1, "Amanda", True), (2, "Toby", False)],
+                                      "customer_id int, name string, rewards boolean")
+    stores = spark.createDataFrame([(1, "CA")], "store_id int, state string")
+    items = spark.createDataFrame([(1, "Rubber Soul"), (2, "Let It Be")], "customer_id int, item_name string")
+    assert [tuple(r) for r in store.big_spenders(tx, customers, stores, items).collect()] == \
+        [("Toby", 1, "CA", "Let It Be", False)]
+    assert store.customer_spend(tx, 2).first().total == 35.21
