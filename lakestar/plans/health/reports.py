@@ -147,6 +147,13 @@ def exposure_before_onset(spark, root):
     return exposure_before(fact, sensors.region_month_pm25(_readings(spark, root)))
 
 
+def region_month_pm25(spark, root):
+    """Mean over each census region's counties of their calendar-month PM2.5 means."""
+    rm = sensors.region_month_pm25(_readings(spark, root))
+    return rm.select("region_c", F.col("year").cast("int").alias("year"),
+                     F.col("month").cast("int").alias("month"), "pm25")
+
+
 def exposure_correlation(spark, root):
     return exposure_corr(_persons(spark, root), sensors.region_month_pm25(_readings(spark, root)))
 

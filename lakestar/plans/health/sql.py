@@ -181,3 +181,5 @@ UNION ALL SELECT 'weather', (SELECT count(*) FROM weather)
 UNION ALL SELECT 'nhis', (SELECT count(*) FROM g)
 UNION ALL SELECT 'problems', (SELECT count(DISTINCT code) FROM g)
 """
+
+REGION_MONTH_PM25 = "WITH " + REGION_MONTH_CTE + "SELECT region_c, y AS year, mo AS month, pm25 FROM rm"
