@@ -29,7 +29,9 @@ def exposure_before(fact: DataFrame, region_month: DataFrame, months: int = 12)
                                                          F.count(F.lit(1)).alias("_n"))
     cases = (fact.where((F.col("problem") == 1) & F.col("problem_start_yr").isNotNull())
              .withColumn("target_idx", month_index(F.col("problem_start_yr"), F.col("problem_start_month"))))
-    j = cases.join(trailing, ["region_c", "target_idx"], "left")
+    # at most 4 regions x the months the sensors cover x ``months`` rows: broadcast it,
+    # since a shuffle on so few distinct keys would pile the conditions into a few tasks
+    j = cases.join(F.broadcast(trailing), ["region_c", "target_idx"], "left")
     return j.select("fpx", "fmx", "hhx", "year", "line", "region_c", "problem_code",
                     (F.col("_s") / F.col("_n")).alias("pm25_12m"),
                     F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("months_covered"))
