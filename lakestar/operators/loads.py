@@ -146,6 +146,8 @@ class TableStore:
     previous state in place, and re-running a failed step rewrites only its
     own uncommitted folder.  Commit records also mark units of work (a batch,
     a year) as done, which lets a stopped load resume where it stopped.
+
+    A store has one writer at a time (one load job); any number of readers.
     """
 
     _LOG_SCHEMA = T.StructType([
@@ -186,7 +188,9 @@ class TableStore:
         # a handful of metadata rows: one file keeps the record atomic
         (self.spark.createDataFrame(rows, self._LOG_SCHEMA).coalesce(1)
              .write.mode("append").json(self._log_path))
-        self._cache = None
+        if self._cache is not None:
+            # one writer per store: what it wrote is what it would read back
+            self._cache.extend({"seq": a, "kind": b, "name": c, "value": d} for a, b, c, d in rows)
 
     def _state(self, name: str) -> tuple[str | None, list[str]]:
         base, parts, slots = None, [], {}

@@ -82,11 +82,15 @@ def song_listener_table(extract: DataFrame) -> DataFrame:
 
 def build_lookup_tables(log: DataFrame, out: str) -> dict[str, str]:
     """Write the three play tables from one extract of the log."""
+    from concurrent.futures import ThreadPoolExecutor
     ex = event_extract(log, keep_time=True)
-    paths = {n: f"{out.rstrip('/')}/{n}" for n in ("session_item", "user_session", "song_listeners")}
-    write_parquet(session_item_table(ex), paths["session_item"])
-    write_parquet(user_session_table(ex), paths["user_session"])
-    write_parquet(song_listener_table(ex), paths["song_listeners"])
+    tables = {"session_item": session_item_table(ex), "user_session": user_session_table(ex),
+              "song_listeners": song_listener_table(ex)}
+    paths = {n: f"{out.rstrip('/')}/{n}" for n in tables}
+    # three independent jobs over one input: submit them together
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for f in [pool.submit(write_parquet, df, paths[n]) for n, df in tables.items()]:
+            f.result()
     return paths
 
 
