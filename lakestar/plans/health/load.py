@@ -43,10 +43,15 @@ def _new_rows_with_ids(store: TableStore, name: str, rows: DataFrame, keys: list
     return fresh.select((F.lit(base) + unique_id()).alias("id"), *fresh.columns)
 
 
-def weather_upsert(store: TableStore, rows: DataFrame) -> DataFrame:
+def weather_upsert(store: TableStore, rows: DataFrame, slot: str | None = None) -> DataFrame:
     """Upsert monthly weather on its key: a later load replaces the
-    measures, nulls included, and a stored row keeps its id."""
-    stored = store.read("weather")
+    measures, nulls included, and a stored row keeps its id.
+
+    With ``slot`` (a reading year) only that slot is merged: a whole
+    calendar year of readings files rows under February of that year to
+    January of the next, a key range no other reading year touches.
+    """
+    stored = store.read("weather") if slot is None else store.slot("weather", slot)
     # monthly rows are grouped by their key, so the batch is unique on it
     merged = upsert(stored, rows.withColumn("id", F.lit(None).cast("bigint")).select(
         "id", *rows.columns), WEATHER_KEY, keep=["id"], new_is_unique=True)
@@ -103,8 +108,8 @@ def load_year(store: TableStore, year: int, readings: DataFrame | None, persons:
             store.read("state"), sensors.build_states(readings), ["state_c"], ["state_n"]))
         jobs[("part", "county")] = lambda: store.stage("county", _new_rows_with_ids(
             store, "county", sensors.county_rows(readings), ["county_c", "state_c"]))
-        jobs[("table", "weather")] = lambda: store.stage(
-            "weather", weather_upsert(store, sensors.weather_rows(readings)))
+        jobs[("slot", "weather")] = lambda: store.stage(
+            "weather", weather_upsert(store, sensors.weather_rows(readings), slot=str(year)))
     if persons is not None:
         def survey_year():
             fact = survey.build_survey_fact(persons)
@@ -120,16 +125,16 @@ def load_year(store: TableStore, year: int, readings: DataFrame | None, persons:
         results = {k: f.result() for k, f in done.items()}
     if readings is not None:
         readings.unpersist()
-    tables, parts, slots = {}, {}, {}
+    parts, slots = {}, {}
     for (kind, name), value in results.items():
-        if kind == "table":
-            tables[name] = value
-        elif kind == "part":
+        if kind == "part":
             parts[name] = [value]
+        elif kind == "slot":
+            slots[name] = {str(year): value}
         else:
             slots["nhis"] = {str(year): value[0]}
             parts["problems"] = [value[1]]
-    store.commit(tables=tables, parts=parts, slots=slots, unit=unit)
+    store.commit(parts=parts, slots=slots, unit=unit)
 
 
 def load_health_environment(spark: SparkSession, readings_of: Callable[[int], DataFrame],
