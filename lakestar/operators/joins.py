@@ -68,7 +68,3 @@ def match_audit(events: DataFrame, catalog: DataFrame, event_keys: list[str],
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("plays"),
         F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).cast("bigint").alias("matched_plays"),
     )
-
-
-def key_equals(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [left[a] == right[b] for a, b in pairs])

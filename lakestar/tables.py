@@ -11,9 +11,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, root, n) for n in names}
-
 
 # Song catalogue record, one per song file.
 SONG_FEED_SCHEMA = T.StructType([

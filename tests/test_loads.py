@@ -80,3 +80,20 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     new = spark.createDataFrame([(i % 7, i) for i in range(100)], "k int, v int").repartition(parts)
     merged = upsert(None, new, ["k"], ["v"])
     assert sorted(merged.collect()) == [(k, max(v for v in range(100) if v % 7 == k)) for k in range(7)]
+
+
+def test_nightly_job_raises_naming_failed_checks(spark, tmp_out):
+    from lakestar.operators.quality import QualityCheckError
+    from lakestar.plans.listening import star
+    from tests.conftest import data_dir
+    root = data_dir()
+    report = star.listening_star_checks(spark, root)
+    failed = sorted(r.check for r in report.where(~F.col("passed")).collect())
+    args = (spark, f"{root}/song_feed.parquet", f"{root}/listen_log.parquet", f"{tmp_out}/nightly")
+    if failed:
+        with pytest.raises(QualityCheckError) as err:
+            star.nightly_job(*args)
+        assert all(name in str(err.value) for name in failed)
+        assert spark.read.parquet(f"{tmp_out}/nightly/check_report").count() == report.count()
+    else:
+        assert star.nightly_job(*args).count() == report.count()

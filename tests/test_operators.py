@@ -121,3 +121,18 @@ def test_file_sources(spark, tmp_out):
     typed = files.stage_csv_typed(spark, f"{tmp_out}/csv/b.txt", T.StructType(
         [T.StructField("id", T.IntegerType()), T.StructField("ids", T.ArrayType(T.StringType()))]))
     assert sorted((r.id, r.ids) for r in typed.collect()) == [(1, ["a", "b"]), (2, [])]
+
+
+def test_json_glob_and_transaction_details(spark, tmp_out):
+    from lakestar.plans import store
+    os.makedirs(f"{tmp_out}/a/b")
+    with open(f"{tmp_out}/a/b/x.json", "w") as fh:
+        fh.write('{"k": 1}\n')
+    assert files.scan_json_glob(spark, f"{tmp_out}/*/*/*.json").first().k == 1
+    # made-up sales in normal form
+    sales = spark.createDataFrame([(1, 1, "Sam", 2000, ["A", "B"])],
+                                  "transaction_id int, customer_id int, cashier string, year int, albums array<string>")
+    forms = store.normal_forms(sales)
+    amounts = spark.createDataFrame([(1, 40.0)], "transaction_id int, amount double")
+    rows = store.transaction_details(forms["sales_2nf"], forms["sale_lines"], amounts).collect()
+    assert sorted((r.album, r.amount) for r in rows) == [("A", 40.0), ("B", 40.0)]
