@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from lakestar.llm.arrays import run_hashes, small_batches, texts_of, window_argmin
 from lakestar.llm.tables import read_table, stored
 
-LENGTH, ANCHOR = 200, 64
+LENGTH, ANCHOR = 200, 32
 #: Size of the anchor filter, as a power of two.  A full filter costs time, never results.
 FILTER_BITS = 27
-#: Bytes of stretches that a task holds at once.
-HELD = 1 << 24
+#: Bytes of stretches that a task holds at once, while it gathers and while it compares them.
+GATHERED_BYTES, COMPARED_BYTES = 48 << 20, 16 << 20
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
@@ -89,7 +89,7 @@ def gather(documents: DataFrame, length: int, anchor: int) -> DataFrame:
                         size += len(content)
             if rows:
                 yield _rows(*zip(*rows))
-            if size > HELD:
+            if size > GATHERED_BYTES:
                 yield _contents(seen)
                 seen, size = {}, 0
         if seen:
@@ -124,7 +124,7 @@ def compare(contents: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             size += batch.nbytes
-            if size > HELD:  # compare whole anchors, keep the last one for what follows
+            if size > COMPARED_BYTES:  # compare whole anchors, keep the last one for what follows
                 rows = pa.Table.from_batches(held).combine_chunks()
                 anchors = rows["anchor"].to_numpy()
                 cut = int(np.searchsorted(anchors, anchors[-1]))
