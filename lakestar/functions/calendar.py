@@ -68,11 +68,6 @@ def date_key(ts) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def month_start(ts) -> Column:
-    """First day of the month of a date or timestamp."""
-    return F.trunc(F.to_date(_col(ts)), "month")
-
-
 def month_index(year, month) -> Column:
     """Months since year 0: consecutive calendar months differ by one."""
     return _col(year) * 12 + _col(month) - 1

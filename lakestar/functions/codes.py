@@ -56,8 +56,3 @@ def numeric_or_null(c, to: str = "int") -> Column:
     """The integer value of digit-only text; null when blank or not a number."""
     c = _col(c)
     return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(c).try_cast(to))
-
-
-def coalesce_pairs(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
-    """Fill each target column from its fallback where the target is null."""
-    return df.withColumns({t: F.coalesce(F.col(t), F.col(s)) for t, s in pairs.items()})

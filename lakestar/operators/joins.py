@@ -1,4 +1,4 @@
-"""Equi-joins along foreign keys, with size-checked broadcasts."""
+"""Equi-joins along foreign keys."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    A larger side is returned unmarked: Spark then shuffles both sides, and
-    adaptive execution may still broadcast it once it has measured it.  Use
-    this for dimensions; the count is one cheap job over their files.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_chain(base: DataFrame, steps: list[tuple[DataFrame, object, str]]) -> DataFrame:
     """Apply joins in order: each step is (table, condition or keys, how)."""

@@ -18,19 +18,22 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+#: How CSV files write a null.
+NULL_TEXT = "\\N"
+
+
 # ---------------------------------------------------------------- writers
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list | None = None) -> None:
     """Write compressed columnar files; partition folders when asked.
 
-    With ``partition_by`` the rows are first shuffled on those columns so
-    that each partition folder gets few files instead of one per task.
+    With ``partition_by`` rows of one folder are brought together, so that it
+    gets few files, while a folder that holds many rows is split over several
+    tasks.  Overwriting replaces the whole table, whatever folders it had.
     """
-    writer = df
-    if partition_by:
-        writer = df.repartition(*partition_by)
-    w = writer.write.mode(mode).option("compression", "zstd")
+    writer = df.hint("rebalance", *partition_by) if partition_by else df
+    w = writer.write.mode(mode).option("compression", "zstd").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -38,9 +41,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV with a header row and every field quoted; quotes inside a field
-    are doubled.  Each task writes its own part file in parallel."""
+    are doubled.  A null is written as ``\\N``, so that empty text stays text.
+    Each task writes its own part file in parallel."""
     (df.write.mode(mode).option("header", True).option("quoteAll", True)
-       .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+       .option("escape", '"').option("nullValue", NULL_TEXT).option("emptyValue", "")
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
@@ -49,12 +53,12 @@ def keyed_layout(df: DataFrame, partition: list, clustering: list) -> DataFrame:
     """Lay rows out as a wide-column table: grouped by the partition key and
     sorted by the clustering key inside each file.
 
-    Range partitioning keeps one key's rows contiguous while still letting a
-    key that holds a large share of rows span several files, so no single
-    task has to write it.
+    Ranges of both keys keep one partition key's rows contiguous, and let a key
+    that holds a large share of rows span several files, so no single task has
+    to write it.
     """
     keys = [*partition, *clustering]
-    return df.repartitionByRange(*partition).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def write_clustered(df: DataFrame, table: str, path: str, bucket_key: str,
@@ -143,9 +147,7 @@ class TableStore:
     written by a Spark job) then makes them visible.  A replace switches the
     base and drops the parts; an append adds a part.  Readers follow the
     commit records, so a switch is atomic, a failed write leaves the
-    previous state in place, and re-running a failed step rewrites only its
-    own uncommitted folder.  Commit records also mark units of work (a batch,
-    a year) as done, which lets a stopped load resume where it stopped.
+    previous state in place.
 
     A store has one writer at a time (one load job); any number of readers.
     """
@@ -172,8 +174,8 @@ class TableStore:
         return self._cache
 
     def commit(self, tables: dict[str, str] | None = None, parts: dict[str, list[str]] | None = None,
-               unit: str | None = None, slots: dict[str, dict[str, str]] | None = None) -> None:
-        """Make staged folders visible, and mark ``unit`` done, in one record file.
+               slots: dict[str, dict[str, str]] | None = None) -> None:
+        """Make staged folders visible in one record file.
 
         ``slots`` maps a table to {slot: folder}: the folder replaces that
         slot (a partition of the key space, such as one year) only.
@@ -181,8 +183,6 @@ class TableStore:
         recs = [("table", n, p) for n, p in (tables or {}).items()]
         recs += [("part", n, p) for n, ps in (parts or {}).items() for p in ps]
         recs += [("slot", n, f"{k}\t{p}") for n, sl in (slots or {}).items() for k, p in sl.items()]
-        if unit is not None:
-            recs.append(("unit", unit, ""))
         seq = time.time_ns()
         rows = [(seq + i, k, n, v) for i, (k, n, v) in enumerate(recs)]
         # a handful of metadata rows: one file keeps the record atomic
@@ -223,9 +223,6 @@ class TableStore:
         v = df.agg(F.max(column)).first()[0]
         return -1 if v is None else int(v)
 
-    def done(self, unit: str) -> bool:
-        return any(r["kind"] == "unit" and r["name"] == unit for r in self._records())
-
     # tables ---------------------------------------------------------
     def exists(self, name: str) -> bool:
         base, parts = self._state(name)
@@ -236,10 +233,9 @@ class TableStore:
         paths = ([base] if base else []) + parts
         return self.spark.read.parquet(*paths) if paths else None
 
-    def stage(self, name: str, df: DataFrame, partition_by: list | None = None,
-              folder: str | None = None) -> str:
+    def stage(self, name: str, df: DataFrame, partition_by: list | None = None) -> str:
         """Write ``df`` to a new folder that is not yet visible; return it."""
-        path = f"{self.root}/{name}/{folder or 'v-%d-%s' % (time.time_ns(), uuid.uuid4().hex[:8])}"
+        path = f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         write_parquet(df, path, partition_by=partition_by)
         return path
 

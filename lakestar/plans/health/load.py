@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from lakestar.operators.keys import unique_id
 from lakestar.operators.loads import TableStore, insert_ignore_new_rows, upsert
 from lakestar.plans.health import sensors, survey
+from lakestar.tables import READING_COLUMNS
 
 SENSOR_YEARS = (2014, 2015, 2016, 2017, 2018)
 SURVEY_YEARS = (2015, 2016, 2017, 2018)
@@ -90,20 +91,20 @@ def empty_schemas(spark: SparkSession) -> dict[str, T.StructType]:
 
 def load_year(store: TableStore, year: int, readings: DataFrame | None, persons: DataFrame | None,
               parallel: int = 4) -> None:
-    """Load one year's readings and survey records and commit them as one unit.
+    """Load one year's readings, survey records or both, and commit them as one unit.
+
+    Loading a year again corrects it: stored rows of equal keys are replaced and
+    new ones added, so years can come in any order and feeds one by one.
 
     The year's tables are written by independent Spark jobs submitted
     together, so small tables do not wait for one another; nothing is
     visible until the single commit at the end.
     """
-    unit = f"year-{year}"
-    if store.done(unit):
-        return
     store._records()  # read the commit log once, before the jobs run
     jobs = {}
     if readings is not None:
         # the year's readings feed three tables: read them once
-        readings = readings.persist()
+        readings = readings.select(*READING_COLUMNS).persist()
         jobs[("part", "state")] = lambda: store.stage("state", insert_ignore_new_rows(
             store.read("state"), sensors.build_states(readings), ["state_c"], ["state_n"]))
         jobs[("part", "county")] = lambda: store.stage("county", _new_rows_with_ids(
@@ -134,7 +135,7 @@ def load_year(store: TableStore, year: int, readings: DataFrame | None, persons:
         else:
             slots["nhis"] = {str(year): value[0]}
             parts["problems"] = [value[1]]
-    store.commit(parts=parts, slots=slots, unit=unit)
+    store.commit(parts=parts, slots=slots)
 
 
 def load_health_environment(spark: SparkSession, readings_of: Callable[[int], DataFrame],

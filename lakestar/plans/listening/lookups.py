@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.operators.keys import latest_by_key
-from lakestar.operators.loads import keyed_layout, write_csv_quoted, write_parquet
+from lakestar.operators.loads import NULL_TEXT, keyed_layout, write_csv_quoted, write_parquet
 from lakestar.operators.olap import top_k
 from lakestar.plans.listening.common import latest_order, user_id, with_artist
 from lakestar.session import run_folder
@@ -44,7 +44,8 @@ def write_event_extract(log: DataFrame, path: str) -> None:
 
 def read_event_extract(spark, path: str) -> DataFrame:
     return (spark.read.schema(EXTRACT_SCHEMA).option("header", True).option("escape", '"')
-            .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
+            .option("mode", "FAILFAST").option("multiLine", True).option("nullValue", NULL_TEXT)
+            .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

@@ -122,6 +122,3 @@ def layout_load(spark: SparkSession, prefixes: dict[str, str], out: str, databas
             write_parquet(df, f"{out}/{name}")
             loaded[name] = spark.read.parquet(f"{out}/{name}")
     return table_counts(loaded)
-
-
-ORDER = ["lineorder", "part", "supplier", "customer", "dwdate"]

@@ -17,12 +17,11 @@ TICKET_SCHEMA = T.StructType([
 ])
 
 
-def load_tickets(spark: SparkSession, prefix: str, out: str, min_partitions: int | None = None) -> DataFrame:
+def load_tickets(spark: SparkSession, prefix: str, out: str) -> DataFrame:
     """Load one gzip file or every part under a prefix into a typed table.
 
-    Parts load in parallel, one task each; a single large file is spread out
-    after the read when ``min_partitions`` asks for it.
+    Parts load in parallel, one task each.
     """
-    df = scan_delimited_gzip(spark, prefix, TICKET_SCHEMA, sep=";", min_partitions=min_partitions)
+    df = scan_delimited_gzip(spark, prefix, TICKET_SCHEMA, sep=";")
     write_parquet(df, out)
     return spark.read.parquet(out)

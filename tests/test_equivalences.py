@@ -42,10 +42,10 @@ def test_family_explode_equals_two_melts_and_a_join(spark):
 
 def test_normal_forms_rejoin_to_first_normal_form(spark):
     from lakestar.plans import store
-    # three made-up sales holding 2, 1 and 2 albums; cashiers Sam, Sam, Bob
+    # three made-up sales holding 2, 1 and 2 albums; cashiers Ines, Ines, Otto
     sales = spark.createDataFrame(
-        [(1, 1, "Sam", 2000, ["Rubber Soul", "Let it Be"]), (2, 2, "Sam", 2000, ["My Generation"]),
-         (3, 3, "Bob", 2000, ["Meet the Beatles", "Help!"])],
+        [(1, 1, "Ines", 2011, ["Tin Harbour", "Paper Moths"]), (2, 2, "Ines", 2011, ["Nine Doors"]),
+         (3, 3, "Otto", 2011, ["Salt Road", "Low Sun"])],
         "transaction_id int, customer_id int, cashier string, year int, albums array<string>")
     forms = store.normal_forms(sales)
     assert forms["sales_2nf"].count() == 3 and forms["sale_lines"].count() == 5
@@ -53,9 +53,9 @@ def test_normal_forms_rejoin_to_first_normal_form(spark):
     back = store.rejoin(forms["sale_lines"], forms["sales_3nf"], forms["cashiers"])
     assert sorted(back.collect()) == sorted(store.first_normal_form(sales).collect())
     totals = {r.cashier: r.total for r in store.sales_by_cashier(
-        spark.createDataFrame([("Sam", 40.0), ("Sam", 19.0), ("Bob", 45.0)], "cashier string, amount double")
+        spark.createDataFrame([("Ines", 12.5), ("Ines", 8.0), ("Otto", 31.0)], "cashier string, amount double")
     ).collect()}
-    assert totals == {"Sam": 59.0, "Bob": 45.0}
+    assert totals == {"Ines": 20.5, "Otto": 31.0}
 
 
 def test_star_and_normalised_forms_agree(spark):
@@ -70,12 +70,12 @@ def test_star_and_normalised_forms_agree(spark):
 
 def test_store_star_reports(spark):
     from lakestar.plans import store
-    # made-up store star: two customers at store 1 in CA
-    tx = spark.createDataFrame([(1, 1, 20.50), (2, 1, 35.21)], "customer_id int, store_id int, spent double")
-    customers = spark.createDataFrame([(1, "Amanda", True), (2, "Toby", False)],
+    # made-up store star: two customers at store 1 in TX
+    tx = spark.createDataFrame([(1, 1, 11.75), (2, 1, 64.40)], "customer_id int, store_id int, spent double")
+    customers = spark.createDataFrame([(1, "Runa", True), (2, "Mael", False)],
                                       "customer_id int, name string, rewards boolean")
-    stores = spark.createDataFrame([(1, "CA")], "store_id int, state string")
-    items = spark.createDataFrame([(1, "Rubber Soul"), (2, "Let It Be")], "customer_id int, item_name string")
+    stores = spark.createDataFrame([(1, "TX")], "store_id int, state string")
+    items = spark.createDataFrame([(1, "Tin Harbour"), (2, "Nine Doors")], "customer_id int, item_name string")
     assert [tuple(r) for r in store.big_spenders(tx, customers, stores, items).collect()] == \
-        [("Toby", 1, "CA", "Let It Be", False)]
-    assert store.customer_spend(tx, 2).first().total == 35.21
+        [("Mael", 1, "TX", "Nine Doors", False)]
+    assert store.customer_spend(tx, 2).first().total == 64.40

@@ -8,17 +8,17 @@ from lakestar.operators.loads import TableStore, insert_ignore, keyed_layout, up
 
 
 def _albums(spark):
-    # made-up albums: two by one artist, inserted 1970 then 1965
+    # made-up albums: two by one artist, the later row older
     return spark.createDataFrame(
-        [(1, "Let it Be", "The Beatles", 1970, "Liverpool"), (2, "Rubber Soul", "The Beatles", 1965, "Oxford"),
-         (3, "Close To You", "The Carpenters", 1970, "San Diego")],
+        [(1, "Tin Harbour", "Slow Lanterns", 1991, "Bergen"), (2, "Paper Moths", "Slow Lanterns", 1988, "Graz"),
+         (3, "Nine Doors", "Vera Quill", 1991, "Turku")],
         "seq int, album string, artist string, year int, city string")
 
 
 def test_keyed_table_keeps_later_row(spark):
     by_artist = upsert(None, _albums(spark), ["artist"], ["seq"])
     rows = {r.artist: r.year for r in by_artist.collect()}
-    assert rows == {"The Beatles": 1965, "The Carpenters": 1970}
+    assert rows == {"Slow Lanterns": 1988, "Vera Quill": 1991}
     by_pair = upsert(None, _albums(spark), ["artist", "album"], ["seq"])
     assert by_pair.count() == 3
 
@@ -40,16 +40,13 @@ def test_upsert_replaces_with_nulls_and_keeps_ids(spark):
     assert merged["b"].v == 6.0 and merged["c"].id is None
 
 
-def test_table_store_switch_and_units(spark, tmp_out):
+def test_table_store_switch(spark, tmp_out):
     store = TableStore(spark, tmp_out)
     store.replace("t", spark.range(3))
     store.append("t", spark.range(2))
     assert store.read("t").count() == 5
     store.replace("t", spark.range(1))
     assert store.read("t").count() == 1
-    assert not store.done("u1")
-    store.commit(unit="u1")
-    assert TableStore(spark, tmp_out).done("u1")
 
 
 def test_slots_replace_one_partition(spark, tmp_out):

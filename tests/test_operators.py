@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakestar.operators import quality as Q
-from lakestar.operators.joins import broadcast_bounded, join_chain, join_null_safe
+from lakestar.operators.joins import join_chain, join_null_safe
 from lakestar.operators.keys import line_number
 from lakestar.operators.loads import conform_schema, reset_namespace
 from lakestar.operators.olap import group_share, profile_columns, table_counts
@@ -23,9 +23,9 @@ def test_null_safe_join_matches_missing_keys(spark):
     assert [(r.k, r.j, r.v, r.w) for r in rows] == [(1, None, "x", 10)]
 
 
-def test_join_chain_and_bounded_broadcast(spark):
+def test_join_chain(spark):
     f = spark.createDataFrame([(1, 10)], "a int, b int")
-    d1 = broadcast_bounded(spark.createDataFrame([(1, "one")], "a int, an string"), max_rows=5)
+    d1 = spark.createDataFrame([(1, "one")], "a int, an string")
     d2 = spark.createDataFrame([(10, "ten")], "b int, bn string")
     assert join_chain(f, [(d1, "a", "inner"), (d2, "b", "left")]).first().bn == "ten"
 
