@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lakestar.llm.arrays import scramble, small_batches, texts_of, word_shingles
 from lakestar.llm.components import connected_components
+from lakestar.llm.id_filter import only_likely
 from lakestar.llm.meeting import leading_pairs, open_pairs
 from lakestar.llm.tables import DOCUMENT_COLUMNS, read_table, stored
 
@@ -121,7 +122,7 @@ def sets_of(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             grams = [word_shingles(text, words).view(np.int64) for text in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.list_(pa.int64()))], names=["set_id", "grams"])
 
-    return documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(build, "set_id long, grams array<long>")
+    return only_likely(documents.select("doc_id", "text"), wanted).join(wanted, "doc_id").select("set_id", "text").mapInArrow(build, "set_id long, grams array<long>")
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -138,7 +139,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     first = stored(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "first-documents")
     sets = full.join(first, ["set_id", "doc_id"], "left_semi")
     entries = stored(shared_prefixes(sets), "shared-prefixes")
-    members = entries.select(F.col("node").alias("set_id")).distinct().join(first, "set_id").select("doc_id", "set_id")
+    members = stored(entries.select(F.col("node").alias("set_id")).distinct().join(first, "set_id").select("doc_id", "set_id"), "ngram-members")
     grams = stored(sets_of(documents, members, words), "ngram-members")
     light = sets.select("set_id", "n_shingles", "spread")
     links = stored(verified(leading_pairs(entries, may_link(percent)), light, grams, percent), "ngram-links")
