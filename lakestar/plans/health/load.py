@@ -138,6 +138,17 @@ def load_year(store: TableStore, year: int, readings: DataFrame | None, persons:
     store.commit(parts=parts, slots=slots)
 
 
+def load_weather_year(store: TableStore, year: int, readings: DataFrame) -> DataFrame:
+    """Load one year's monthly weather, or load it again, and return the year's stored rows.
+
+    Rows of equal keys are replaced, nulls included, and keep their id; other
+    years stay as they are.
+    """
+    rows = weather_upsert(store, sensors.weather_rows(readings_in_year(readings, year)), slot=str(year))
+    store.commit(slots={"weather": {str(year): store.stage("weather", rows)}})
+    return store.slot("weather", str(year))
+
+
 def load_health_environment(spark: SparkSession, readings_of: Callable[[int], DataFrame],
                             persons_of: Callable[[int], DataFrame], target: str,
                             sensor_years=SENSOR_YEARS, survey_years=SURVEY_YEARS) -> TableStore:

@@ -79,6 +79,11 @@ def weather_monthly_load(spark, root):
     return store.read("weather")
 
 
+def weather_monthly_load_by_year(spark, root, year: int = 2016):
+    """Monthly weather of one year's readings, filed from February of that year to the next January."""
+    return load.load_weather_year(TableStore(spark, run_folder(spark, "weather")), year, _readings(spark, root))
+
+
 def survey_fact_load(spark, root):
     store = TableStore(spark, run_folder(spark, "nhis"))
     return store.upsert("nhis", survey.build_survey_fact(_persons(spark, root)), load.NHIS_KEY,

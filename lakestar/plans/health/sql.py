@@ -104,6 +104,9 @@ weather AS (SELECT state_c, county_c, year, month, {_pivot_cols(WEATHER_PARAMETE
 
 WEATHER_WITHOUT_ID = "WITH " + WEATHER_CTE + "SELECT * FROM weather"
 
+WEATHER_OF_2016_WITHOUT_ID = WEATHER_WITHOUT_ID + \
+    " WHERE (year = 2016 AND month > 1) OR (year = 2017 AND month = 1)"
+
 WEATHER_ROWS_BY_YEAR = "WITH " + WEATHER_CTE + \
     "SELECT year, count(*) AS rows FROM weather GROUP BY year ORDER BY year"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakestar.operators.keys import latest_by_key
 from lakestar.operators.loads import NULL_TEXT, keyed_layout, write_csv_quoted, write_parquet
-from lakestar.operators.olap import top_k
+from lakestar.operators.olap import top_k, union_all
 from lakestar.plans.listening.common import latest_order, user_id, with_artist
 from lakestar.session import run_folder
 from lakestar.tables import read_table
@@ -104,6 +104,38 @@ def read_partition(table: DataFrame, key: dict, clustering: list) -> DataFrame:
     return table.where(cond).orderBy(*clustering)
 
 
+#: The album tables: partition and clustering key of each.
+ALBUM_TABLES = {"year": ("year", "artist_name"), "artist": ("artist_name", "year"), "album": ("album_name", "artist_name")}
+
+
+def write_album_tables(catalog: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Store the catalogue's albums once for each way of asking: by year, by artist and by name."""
+    albums = catalog.select(F.col("title").alias("album_name"), "artist_name", F.col("year").cast("int").alias("year")).distinct()
+    stored = {}
+    for name, (partition, clustering) in ALBUM_TABLES.items():
+        path = f"{out.rstrip('/')}/albums_by_{name}"
+        write_parquet(keyed_layout(albums, [partition], [clustering]), path)
+        stored[name] = catalog.sparkSession.read.parquet(path)
+    return stored
+
+
+def busiest_key(table: DataFrame, column: str):
+    """The value of ``column`` on most rows, the smallest of equals; null if there are no rows."""
+    known = table.where(F.col(column).isNotNull())
+    first = top_k(known.groupBy(column).count(), [F.desc("count"), F.asc(column)], 1).first()
+    return None if first is None else first[0]
+
+
+def busiest_albums(tables: dict[str, DataFrame]) -> DataFrame:
+    """Albums of the year, the artist and the name that have most; year 0 stands for unknown."""
+    found = []
+    for name, (partition, clustering) in ALBUM_TABLES.items():
+        table = tables[name]
+        key = busiest_key(table.where("year != 0") if name == "year" else table, partition)
+        found.append(read_partition(table, {partition: F.lit(key)}, [clustering]).select(F.lit(name).alias("lookup"), "album_name", "artist_name", "year"))
+    return union_all(found)
+
+
 # -------------------------------------------------------- point lookups
 
 def song_at_position(log: DataFrame, item: int = 4) -> DataFrame:
@@ -179,3 +211,7 @@ def session_playlist(spark, root):
 
 def song_listeners(spark, root):
     return title_listeners(_log(spark, root))
+
+
+def album_lookups(spark, root):
+    return busiest_albums(write_album_tables(read_table(spark, root, "song_feed"), run_folder(spark, "albums")))

@@ -219,3 +219,13 @@ fresh AS (SELECT song_id, title, artist_id, year, duration FROM (
             FROM song_feed) WHERE rn = 1 AND song_id NOT IN (SELECT song_id FROM stored))
 SELECT * FROM stored UNION ALL SELECT * FROM fresh
 """
+
+ALBUM_LOOKUPS = """
+WITH a AS (SELECT DISTINCT title AS album_name, artist_name, CAST(year AS INTEGER) AS year FROM song_feed),
+y AS (SELECT year FROM a WHERE year <> 0 GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+r AS (SELECT artist_name FROM a GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+t AS (SELECT album_name FROM a GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT 'year' AS lookup, a.* FROM a WHERE year = (FROM y)
+UNION ALL SELECT 'artist', a.* FROM a WHERE artist_name = (FROM r)
+UNION ALL SELECT 'album', a.* FROM a WHERE album_name = (FROM t)
+"""
