@@ -23,26 +23,53 @@ def first_normal_form(sales: DataFrame) -> DataFrame:
         "customer_id", "cashier", "year")
 
 
-def normal_forms(sales: DataFrame) -> dict[str, DataFrame]:
-    """The 2NF header and lines, and the 3NF cashier table and header."""
+def cashier_table(sales: DataFrame) -> DataFrame:
+    """Each cashier with a new id; ids can differ from one evaluation to the next."""
+    cashiers = split_table(first_normal_form(sales), [], ["cashier"])
+    return cashiers.select(unique_id().alias("cashier_id"), F.col("cashier").alias("cashier_name"))
+
+
+def normal_forms(sales: DataFrame, cashiers: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The 2NF header and lines, and the 3NF cashier table and header.
+
+    Pass the stored cashier table when the forms are written, so that all of
+    them use the same ids.
+    """
     one = first_normal_form(sales)
     header = split_table(one, ["transaction_id"], ["customer_id", "cashier", "year"])
     lines = one.select("transaction_id", "position", "album")
-    cashiers = split_table(one, [], ["cashier"])
-    cashiers = cashiers.select(unique_id().alias("cashier_id"), F.col("cashier").alias("cashier_name"))
+    cashiers = cashier_table(sales) if cashiers is None else cashiers
     header3 = (header.join(cashiers, header.cashier.eqNullSafe(cashiers.cashier_name))
                .select("transaction_id", "customer_id", "cashier_id", "year"))
     return {"sales_2nf": header, "sale_lines": lines, "cashiers": cashiers, "sales_3nf": header3}
 
 
 def write_normal_forms(sales: DataFrame, out: str) -> dict[str, str]:
-    paths = {}
-    for name, df in normal_forms(sales).items():
-        paths[name] = f"{out.rstrip('/')}/{name}"
-        write_parquet(df, paths[name])
+    """Store all forms, the cashiers first, so that their ids are made once."""
+    paths = {name: f"{out.rstrip('/')}/{name}" for name in ("cashiers", "sales_2nf", "sale_lines", "sales_3nf")}
+    write_parquet(cashier_table(sales), paths["cashiers"])
+    forms = normal_forms(sales, sales.sparkSession.read.parquet(paths["cashiers"]))
+    for name in ("sales_2nf", "sale_lines", "sales_3nf"):
+        write_parquet(forms[name], paths[name])
     return paths
 
 
+def sales_with_customer(sales_2nf: DataFrame, customers: DataFrame, amounts: DataFrame) -> DataFrame:
+    """One row per sale with customer name, cashier, year and amount, for reports without joins.
+
+    A sale whose customer is not in ``customers`` (customer_id, customer_name) keeps a null name.
+    """
+    return (sales_2nf.join(amounts.select("transaction_id", "amount"), "transaction_id")
+            .join(customers.select("customer_id", "customer_name"), "customer_id", "left")
+            .select("transaction_id", "customer_name", "cashier", "year", "amount"))
+
+
+def albums_sold(prejoined: DataFrame, sale_lines: DataFrame) -> DataFrame:
+    """Each album sold with its sale; the sale's whole amount repeats on each of its albums."""
+    return sale_lines.join(prejoined, "transaction_id").select(
+        "transaction_id", "customer_name", "cashier", "year", "album", "amount")
+
+
 def rejoin(sale_lines: DataFrame, sales_3nf: DataFrame, cashiers: DataFrame) -> DataFrame:
     """Rebuild the first normal form from the 3NF tables."""
     return (sale_lines.join(sales_3nf, "transaction_id").join(cashiers, "cashier_id")

@@ -79,6 +79,31 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     assert sorted(merged.collect()) == [(k, max(v for v in range(100) if v % 7 == k)) for k in range(7)]
 
 
+def test_nightly_job_reports_a_user_without_id_before_it_fails(spark, tmp_out):
+    from lakestar.operators.quality import QualityCheckError
+    from lakestar.plans.listening import star
+    from tests.conftest import data_dir
+    root = data_dir()
+    # a made-up play whose user id is blank
+    log = spark.read.parquet(f"{root}/listen_log.parquet").where("page = 'NextSong'").limit(50)
+    log.withColumn("userId", F.when(F.col("itemInSession") == log.first().itemInSession, "").otherwise(F.col("userId"))).write.parquet(f"{tmp_out}/log")
+    with pytest.raises(QualityCheckError, match="users_user_id_not_null"):
+        star.nightly_job(spark, f"{root}/song_feed.parquet", f"{tmp_out}/log", f"{tmp_out}/nightly-blank")
+    report = spark.read.parquet(f"{tmp_out}/nightly-blank/check_report")
+    assert report.where("check = 'users_user_id_not_null' and not passed").count() == 1
+
+
+def test_stored_sales_use_the_stored_cashier_ids(spark, tmp_out):
+    from lakestar.plans import store
+    # made-up sales
+    sales = spark.createDataFrame([(i, i % 5, f"cashier {i % 3}", 2020, ["a", "b"]) for i in range(30)],
+                                  "transaction_id int, customer_id int, cashier string, year int, albums array<string>")
+    paths = store.write_normal_forms(sales, f"{tmp_out}/sales")
+    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
+    back = store.rejoin(stored["sale_lines"], stored["sales_3nf"], stored["cashiers"])
+    assert sorted(back.collect()) == sorted(store.first_normal_form(sales).select(back.columns).collect())
+
+
 def test_nightly_job_raises_naming_failed_checks(spark, tmp_out):
     from lakestar.operators.quality import QualityCheckError
     from lakestar.plans.listening import star
