@@ -29,8 +29,8 @@ from lakestar.llm.tables import DOCUMENT_COLUMNS, read_table, stored
 
 #: Slots in which n-grams are counted; those of one slot pass for equally rare.
 SLOTS = 1 << 18
-#: Parts of the hash range over which a set's n-grams are counted for the last filter.
-PARTS = 8
+#: The hash range is cut into 2^PART_BITS parts, in which a set's n-grams are counted for the last filter.
+PART_BITS = 6
 
 
 def slot_counts(documents: DataFrame, words: int) -> np.ndarray:
@@ -62,11 +62,10 @@ def describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 if not size:
                     rows.append((doc_id, 0, 0, [], []))
                     continue
-                name = np.bitwise_xor.reduce(scramble(grams + np.uint64(1))) ^ np.uint64(size)
                 order = np.lexsort((grams, counts.value[(grams % np.uint64(SLOTS)).astype(np.int64)]))
                 prefix = grams[order[:size - (percent * size + 99) // 100 + 1]]
-                spread = np.bincount((grams >> np.uint64(61)).astype(np.int64), minlength=PARTS)
-                rows.append((doc_id, size, int(name.view(np.int64)), spread, prefix.view(np.int64)))
+                spread = np.bincount((grams >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS)
+                rows.append((doc_id, size, set_name(grams), spread, prefix.view(np.int64)))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                              names=["doc_id", "n_shingles", "set_id", "spread", "prefix"])
@@ -99,30 +98,44 @@ def may_link(percent: int) -> Column:
     return (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (rest >= needed(percent, sizes))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are alike enough.
+def candidates(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, sizes) of the pairs that pass the last filter.
 
-    First the last filter: n-grams counted over parts of the hash range show how
-    many the sets cannot share.  Then the sets themselves are compared.
+    N-grams counted over parts of the hash range show how many the sets cannot share.
     """
-    light = sets.select("set_id", "n_shingles", "spread")
-    both = (pairs.join(light.toDF("a", "n_a", "spread_a"), "a").join(light.toDF("b", "n_b", "spread_b"), "b"))
+    both = pairs.join(sets.toDF("a", "n_a", "spread_a"), "a").join(sets.toDF("b", "n_b", "spread_b"), "b")
     apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
     sizes = F.col("n_a") + F.col("n_b")
-    both = both.where(sizes - apart >= 2 * needed(percent, sizes)).select("a", "b", sizes.alias("sizes"))
-    both = both.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
+    return both.where(sizes - apart >= 2 * needed(percent, sizes)).select("a", "b", sizes.alias("sizes"))
+
+
+def verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The candidate pairs whose sets are alike enough; only sets of such pairs are built and moved."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(first, "set_id").select("doc_id", "set_id")
+    grams = stored(sets_of(documents, stored(ends, "ngram-members"), words), "ngram-members")
+    both = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     return both.where(100 * shared >= percent * (F.col("sizes") - shared)).select("a", "b")
 
 
+def set_name(grams: np.ndarray) -> int:
+    """One number for a set of n-grams that is not empty."""
+    name = np.bitwise_xor.reduce(scramble(grams + np.uint64(1))) ^ np.uint64(len(grams))
+    return int(name.view(np.int64))
+
+
 def sets_of(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(set_id, grams) of the documents in ``wanted`` (doc_id, set_id)."""
+    """(set_id, grams) of the documents in ``wanted`` (doc_id, set_id); other texts under the same id are left out."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            grams = [word_shingles(text, words).view(np.int64) for text in texts_of(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.list_(pa.int64()))], names=["set_id", "grams"])
+            rows = [(name, grams.view(np.int64)) for name, grams in
+                    zip(batch.column(0).to_pylist(), (word_shingles(text, words) for text in texts_of(batch.column(1))))
+                    if len(grams) and set_name(grams) == name]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))],
+                                             names=["set_id", "grams"])
 
-    return only_likely(documents.select("doc_id", "text"), wanted).join(wanted, "doc_id").select("set_id", "text").mapInArrow(build, "set_id long, grams array<long>")
+    texts = only_likely(documents.select("doc_id", "text"), wanted).join(wanted, "doc_id")
+    return texts.select("set_id", "text").mapInArrow(build, "set_id long, grams array<long>")
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,11 +152,12 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     first = stored(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "first-documents")
     sets = full.join(first, ["set_id", "doc_id"], "left_semi")
     entries = stored(shared_prefixes(sets), "shared-prefixes")
-    members = stored(entries.select(F.col("node").alias("set_id")).distinct().join(first, "set_id").select("doc_id", "set_id"), "ngram-members")
-    grams = stored(sets_of(documents, members, words), "ngram-members")
     light = sets.select("set_id", "n_shingles", "spread")
-    links = stored(verified(leading_pairs(entries, may_link(percent)), light, grams, percent), "ngram-links")
-    more = stored(verified(open_pairs(entries, connected_components(links), may_link(percent)), light, grams, percent), "ngram-links")
+    pairs = stored(candidates(leading_pairs(entries, may_link(percent)), light, percent), "ngram-pairs")
+    links = stored(verified(pairs, first, documents, words, percent), "ngram-links")
+    apart = open_pairs(entries, connected_components(links), may_link(percent)).join(pairs, ["a", "b"], "left_anti")
+    apart = stored(candidates(apart, light, percent), "ngram-pairs")
+    more = stored(verified(apart, first, documents, words, percent), "ngram-links")
     groups = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     named = first.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
