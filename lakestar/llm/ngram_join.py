@@ -173,6 +173,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Corpus stage: keep the first document of each group of near copies."""
-    kept = similar_documents(docs.select("doc_id", "text")).where("doc_id = component_id or doc_id is null")
-    return docs.join(stored(kept.select("doc_id").distinct(), "kept-documents"), "doc_id", "left_semi").select(DOCUMENT_COLUMNS)
+    """Corpus stage: keep the first document of each group of near copies, and all documents without id."""
+    kept = similar_documents(docs.select("doc_id", "text")).where("doc_id = component_id")
+    named = docs.join(stored(kept.select("doc_id").distinct(), "kept-documents"), "doc_id", "left_semi")
+    return named.select(DOCUMENT_COLUMNS).union(docs.where("doc_id is null").select(DOCUMENT_COLUMNS))
