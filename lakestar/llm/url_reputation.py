@@ -4,8 +4,9 @@ Hosts are judged by the labelled outcomes of their pages.  Most hosts have few
 or none, so each rate of bad pages is shrunk towards that of the registered
 domain, the domain's towards that of its suffix, and the suffix's towards the
 overall rate.  How strongly is learnt from the data: a beta-binomial model per
-level, fitted by moments.  A host is blocked only when even the lower bound of
-its posterior rate is above the limit.
+level, fitted by moments.  A host without labelled pages gets the rate of the
+nearest level above it that has some.  A host is blocked only when even the
+lower bound of its posterior rate is above the limit.
 """
 
 from __future__ import annotations
@@ -59,25 +60,29 @@ def host_levels(host: Column, two_part_suffixes: Sequence[str] = ()) -> list[Col
 def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame:
     """Posterior rate of bad pages for each host, with its lower bound.
 
-    ``outcomes`` has suffix, domain, host_name and bad (true, false; null rows
-    are left out).  Returns bad_rate and bad_rate_low per host; no labelled
-    page, no row.  Only one row of totals per level visits the driver.
+    ``outcomes`` has suffix, domain, host_name and bad (true, false, or null for
+    a page without label).  Returns bad_rate and bad_rate_low for every host in
+    it.  Without labelled pages, a host's rate is that of its domain, or else its
+    suffix, and the bound allows for how much the levels between them differ.
+    Only one row of totals per level visits the driver.
     """
-    counts = stored(outcomes.where("bad is not null").groupBy(*LEVELS)
-                    .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("k")), "host-counts")
+    counts = stored(outcomes.groupBy(*LEVELS).agg(F.count("bad").alias("n"), F.count_if("bad").alias("k")), "host-counts")
     n, k = counts.agg(F.sum("n"), F.sum("k")).first()
     overall = ((k or 0) + 0.5) / ((n or 0) + 1.0)
     parents = None
     for depth, level in enumerate(LEVELS, 1):
         keys = LEVELS[:depth]
         groups = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-        groups = groups.withColumn("prior", F.lit(overall)) if parents is None else groups.join(parents, keys[:-1])
-        strength = _prior_strength(groups)
+        groups = (groups.withColumns({"prior": F.lit(overall), "prior_doubt": F.lit(0.0)}) if parents is None
+                  else groups.join(parents, keys[:-1]))
+        strength = _prior_strength(groups.where("n > 0"))
         seen = F.col("n") + strength
         rate = (F.col("k") + strength * F.col("prior")) / seen
-        rated = groups.select(*keys, rate.alias("rate"), seen.alias("seen"))
-        parents = rated.select(*keys, F.col("rate").alias("prior"))
-    spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("seen") + 1))
+        # variance as a share of rate * (1 - rate); levels without labelled pages add up
+        doubt = 1 - (1 - F.when(F.col("n") > 0, 0.0).otherwise(F.col("prior_doubt"))) * (1 - 1 / (seen + 1))
+        rated = groups.select(*keys, "n", rate.alias("rate"), doubt.alias("doubt"))
+        parents = rated.select(*keys, F.col("rate").alias("prior"), F.when(F.col("n") > 0, 0.0).otherwise(F.col("doubt")).alias("prior_doubt"))
+    spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) * F.col("doubt"))
     return rated.select("host_name", F.col("rate").alias("bad_rate"),
                         (F.col("rate") - deviations * spread).alias("bad_rate_low"))
 
@@ -98,10 +103,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     """A verdict for each page: the longest fitting rule's, else the host's.
 
     ``pages`` has page_id and url, ``outcomes`` url and bad.  Pages without a
-    usable url have an empty host and, like hosts without labelled pages, are
-    allowed.  Repeated pages keep their rows.
+    usable url have an empty host and are allowed.  Repeated pages keep their
+    rows.
     """
-    hosts = host_reputation(outcomes.select(*host_levels(host_of(F.col("url"))), "bad"))
+    hosts = outcomes.select("url", "bad").union(pages.select("url", F.lit(None).cast("boolean")))
+    hosts = host_reputation(hosts.where(host_of(F.col("url")) != "").select(*host_levels(host_of(F.col("url"))), "bad"))
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = (judged.select("*", matching_rule(F.col("host"), F.col("path"), rules).alias("match"),
                             host_levels(F.col("host"))[-1])

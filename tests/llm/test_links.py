@@ -39,3 +39,12 @@ def test_rules_then_reputation(spark):
         1: ("a.example.org", "/es/1", "example.org/es/", "block"), 2: ("example.org", "/en/12", "example.org/en/1", "block"),
         3: ("x.com", "/de/1", "com/de/", "block"), 4: ("x.com", "/fr", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"),
         7: ("bad.net", "/9", None, "block"), 8: ("notexample.org", "/es/", "org/", "allow"), 9: ("good.net", "", None, "allow")}
+
+
+def test_new_hosts_are_judged_by_the_nearest_known_parent(spark):
+    pages = ["http://new.bad.net/1", "http://a.b.good.net/1", "http://fresh.spam/1", "http://new.mixed/1", "http://x.unknown/1", "no scheme"]
+    outcomes = [(f"http://h{i % 9}.bad.net/", True) for i in range(90)] + [(f"http://h{i % 9}.good.net/", False) for i in range(900)]
+    outcomes += [(f"http://w.site{i % 30}.spam/", True) for i in range(300)] + [(f"http://w.site{i % 30}.mixed/", i % 30 < 18) for i in range(300)]
+    found = url_reputation.judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id long, url string"),
+                                      spark.createDataFrame(outcomes, "url string, bad boolean")).collect()
+    assert [r.verdict for r in sorted(found)] == ["block", "allow", "block", "allow", "allow", "allow"]
