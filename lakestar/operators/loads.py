@@ -174,15 +174,17 @@ class TableStore:
         return self._cache
 
     def commit(self, tables: dict[str, str] | None = None, parts: dict[str, list[str]] | None = None,
-               slots: dict[str, dict[str, str]] | None = None) -> None:
+               slots: dict[str, dict[str, str]] | None = None, steps: list[str] | None = None) -> None:
         """Make staged folders visible in one record file.
 
         ``slots`` maps a table to {slot: folder}: the folder replaces that
-        slot (a partition of the key space, such as one year) only.
+        slot (a partition of the key space, such as one year) only.  ``steps``
+        names the steps of a load that are finished with this commit.
         """
         recs = [("table", n, p) for n, p in (tables or {}).items()]
         recs += [("part", n, p) for n, ps in (parts or {}).items() for p in ps]
         recs += [("slot", n, f"{k}\t{p}") for n, sl in (slots or {}).items() for k, p in sl.items()]
+        recs += [("step", step, "") for step in steps or []]
         seq = time.time_ns()
         rows = [(seq + i, k, n, v) for i, (k, n, v) in enumerate(recs)]
         # a handful of metadata rows: one file keeps the record atomic
@@ -206,6 +208,14 @@ class TableStore:
                 slots[k] = p
         return base, parts + [slots[k] for k in sorted(slots)]
 
+    def finished(self) -> set[str]:
+        """Steps finished since the tables were last reset, so that a stopped load can go on after them."""
+        steps: set[str] = set()
+        for r in self._records():
+            if r["kind"] == "step":
+                steps = steps | {r["name"]} if r["name"] else set()
+        return steps
+
     def slot(self, name: str, key: str) -> DataFrame | None:
         """The rows of one slot of a table, or None."""
         for r in reversed(self._records()):
@@ -273,14 +283,14 @@ class TableStore:
     def reset(self, schemas: dict[str, T.StructType], seed: dict[str, DataFrame] | None = None,
               parallel: int = 4) -> None:
         """Drop the listed tables and recreate them, empty or with ``seed`` rows,
-        in one commit."""
+        in one commit.  No step of an earlier load counts as finished any more."""
         from concurrent.futures import ThreadPoolExecutor
         seed = seed or {}
         frames = {n: seed[n].select(*s.fieldNames()) if n in seed else self.spark.createDataFrame([], s)
                   for n, s in schemas.items()}
         with ThreadPoolExecutor(max_workers=parallel) as pool:
             futures = {n: pool.submit(self.stage, n, df) for n, df in frames.items()}
-            self.commit(tables={n: f.result() for n, f in futures.items()})
+            self.commit(tables={n: f.result() for n, f in futures.items()}, steps=[""])
 
     def insert_ignore(self, name: str, new: DataFrame, keys: list, order: list | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet (first new row wins)."""

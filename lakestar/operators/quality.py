@@ -45,6 +45,11 @@ def check_foreign_key(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: s
     return _report(name, F.count(F.lit(1)), missing)
 
 
+def check_rows(df: DataFrame, name: str, expected: int) -> DataFrame:
+    """Number of rows, held against the number expected."""
+    return _report(name, F.count(F.lit(1)), df, expected)
+
+
 def check_scalar(spark, name: str, query: str, expected) -> DataFrame:
     """Compare the single value a SQL query returns with ``expected``."""
     res = spark.sql(query)
@@ -68,7 +73,7 @@ def combine(reports: list[DataFrame]) -> DataFrame:
 
 
 def assert_passed(report: DataFrame) -> None:
-    """Raise naming every failed check (the report is small: one row per check)."""
-    failed = [r["check"] for r in report.where(~F.col("passed")).select("check").collect()]
+    """Raise naming every failed check, what it observed and what was expected (a report has one row per check)."""
+    failed = [f"{r.check} ({r.observed} instead of {r.expected})" for r in report.where(~F.col("passed")).collect()]
     if failed:
         raise QualityCheckError("data quality checks failed: " + ", ".join(sorted(failed)))

@@ -10,7 +10,7 @@ survey year, so upserting a year rewrites that year only.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +126,7 @@ def load_year(store: TableStore, year: int, readings: DataFrame | None, persons:
         results = {k: f.result() for k, f in done.items()}
     if readings is not None:
         readings.unpersist()
+    steps = [_step(feed, year) for feed, rows in (("readings", readings), ("survey", persons)) if rows is not None]
     parts, slots = {}, {}
     for (kind, name), value in results.items():
         if kind == "part":
@@ -135,7 +136,11 @@ def load_year(store: TableStore, year: int, readings: DataFrame | None, persons:
         else:
             slots["nhis"] = {str(year): value[0]}
             parts["problems"] = [value[1]]
-    store.commit(parts=parts, slots=slots)
+    store.commit(parts=parts, slots=slots, steps=steps)
+
+
+def _step(feed: str, year: int) -> str:
+    return f"{feed} {year}"
 
 
 def load_weather_year(store: TableStore, year: int, readings: DataFrame) -> DataFrame:
@@ -151,19 +156,30 @@ def load_weather_year(store: TableStore, year: int, readings: DataFrame) -> Data
 
 def load_health_environment(spark: SparkSession, readings_of: Callable[[int], DataFrame],
                             persons_of: Callable[[int], DataFrame], target: str,
-                            sensor_years=SENSOR_YEARS, survey_years=SURVEY_YEARS) -> TableStore:
-    """Create the six tables if absent, then load every year in order.
+                            sensor_years=SENSOR_YEARS, survey_years=SURVEY_YEARS,
+                            reload: Collection[int] = ()) -> TableStore:
+    """Create the six tables if absent, then load every year that is not loaded yet, in order.
 
     ``readings_of(year)`` and ``persons_of(year)`` return that year's input,
-    for example the files chosen by feed key and year.
+    for example the files chosen by feed key and year.  They are asked only for
+    years that are due.  A commit records its year's feeds as finished, so a run
+    after a stop begins with the first unfinished one.  Years in ``reload`` are
+    loaded again in any case, which corrects them.
     """
     store = TableStore(spark, target)
     if not store.exists("region"):
         # the four census regions are fixed: seed them with the tables
         store.reset(empty_schemas(spark), seed={"region": sensors.build_regions(spark)})
-    for year in sorted(set(sensor_years) | set(survey_years)):
-        load_year(store, year, readings_of(year) if year in sensor_years else None,
-                  persons_of(year) if year in survey_years else None)
+    finished = store.finished()
+
+    def due(feed: str, year: int, years: Collection[int]) -> bool:
+        return year in years and (year in reload or _step(feed, year) not in finished)
+
+    for year in sorted({*sensor_years, *survey_years}):
+        readings = readings_of(year) if due("readings", year, sensor_years) else None
+        persons = persons_of(year) if due("survey", year, survey_years) else None
+        if readings is not None or persons is not None:
+            load_year(store, year, readings, persons)
     return store
 
 

@@ -65,12 +65,15 @@ def _persons(spark, root):
     return read_table(spark, root, "survey_persons")
 
 
-def health_environment_load(spark, root):
+def load_tables(spark, root, target: str) -> TableStore:
+    """All years of both feeds in the six tables below ``target``."""
     readings, persons = _readings(spark, root), _persons(spark, root)
-    store = load.load_health_environment(
-        spark, lambda y: load.readings_in_year(readings, y), lambda y: load.persons_in_year(persons, y),
-        run_folder(spark, "health"))
-    return store.counts(list(load.TABLES))
+    return load.load_health_environment(
+        spark, lambda y: load.readings_in_year(readings, y), lambda y: load.persons_in_year(persons, y), target)
+
+
+def health_environment_load(spark, root):
+    return load_tables(spark, root, run_folder(spark, "health")).counts(list(load.TABLES))
 
 
 def weather_monthly_load(spark, root):

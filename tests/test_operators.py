@@ -106,10 +106,8 @@ def test_file_sources(spark, tmp_out):
     schema = T.StructType([T.StructField("song_id", T.StringType()), T.StructField("title", T.StringType()),
                            T.StructField("duration", T.DoubleType())])
     assert files.scan_json_tree(spark, f"{tmp_out}/songs", schema).first().song_id == "SO1"
-    paths = files.stage_json_paths(spark, f"{tmp_out}/songs", {"song_id": "$.song_id", "ts": "$.ts"},
-                                   T.StructType([T.StructField("song_id", T.StringType()),
-                                                 T.StructField("ts", T.TimestampType())]), epoch_ms=("ts",))
-    assert paths.first().song_id == "SO1"
+    paths = files.stage_json_paths(spark, f"{tmp_out}/songs", {"id": ("song_id", "string"), "ms": ("ts", "bigint"), "Title": ("Title", "string")})
+    assert paths.first().asDict() == {"id": "SO1", "ms": 1541106106796, "Title": None}
     os.makedirs(f"{tmp_out}/csv")
     with open(f"{tmp_out}/csv/a.csv", "w") as fh:
         fh.write('artist,song\n"Band, The","Say ""Hi"""\n')

@@ -16,7 +16,8 @@ def test_feeds_of_a_year_can_come_one_by_one_and_be_corrected(spark, tmp_out):
     readings, persons = load.readings_in_year(readings, 2015), load.persons_in_year(persons, 2015)
 
     def run(target, sensors=readings, survey=(2015,)):
-        return load.load_health_environment(spark, lambda y: sensors, lambda y: persons, target, sensor_years=(2015,), survey_years=survey)
+        return load.load_health_environment(spark, lambda y: sensors, lambda y: persons, target, sensor_years=(2015,), survey_years=survey,
+                                            reload=(2015,))
 
     once = run(f"{tmp_out}/once")
     wrong = readings.withColumn("arithmetic_mean", F.col("arithmetic_mean") + 1)
