@@ -63,3 +63,36 @@ def test_malformed_json_fails_the_load(spark, tmp_path, read):
     schema = spark.createDataFrame([], "a int").schema
     with pytest.raises(Exception, match="(?i)malformed"):
         read(spark, str(tmp_path), schema).collect()
+
+
+def test_a_stopped_incremental_load_goes_on_with_the_first_unloaded_batch(spark, tmp_out, monkeypatch):
+    songs, log = read_table(spark, data_dir(), "song_feed"), read_table(spark, data_dir(), "listen_log")
+    applied, apply = [], star.apply_batch
+
+    def counted(store, song_batch, log_batch, steps):
+        if len(applied) == fail_after:
+            raise OSError("made-up failure")
+        applied.append((steps[0].split()[1], song_batch is not None))
+        apply(store, song_batch, log_batch, steps)
+
+    monkeypatch.setattr(star, "apply_batch", counted)
+    fail_after = 1
+    with pytest.raises(OSError):
+        star.incremental_load(spark, songs, log, tmp_out)
+    fail_after = None
+    star.incremental_load(spark, songs, log, tmp_out)
+    assert applied == [("2021-09", True), ("2021-10", False)]
+    star.incremental_load(spark, songs, log.unionByName(log), tmp_out)
+    assert len(applied) == 2
+    star.incremental_load(spark, songs.unionByName(songs.limit(1).withColumn("song_id", F.lit("new"))), log, tmp_out)
+    assert applied[2:] == [("2021-09", True)]
+
+
+def test_a_late_play_of_the_same_instant_does_not_set_a_user_back(spark, tmp_out):
+    songs = read_table(spark, data_dir(), "song_feed")
+    row = read_table(spark, data_dir(), "listen_log").where("page = 'NextSong'").limit(1)
+    # two made-up plays of one user in one instant, the one with the smaller session arriving later
+    paid, free = (row.withColumns({"sessionId": F.lit(s).cast("long"), "level": F.lit(level)}) for s, level in ((9, "paid"), (8, "free")))
+    star.incremental_load(spark, songs, paid, tmp_out)
+    store = star.incremental_load(spark, songs, paid.unionByName(free), tmp_out)
+    assert [r.level for r in store.read("users").collect()] == ["paid"] and store.read("songplays").count() == 2
