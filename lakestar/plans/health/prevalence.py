@@ -36,6 +36,41 @@ def prevalence_by_region(persons: DataFrame) -> DataFrame:
                     F.when(F.col("asked"), F.try_divide("found.weight", "base")).alias("prevalence")))
 
 
+def prevalence_margins(persons: DataFrame) -> DataFrame:
+    """Prevalence with its standard error and a 95% interval, by year, region and condition.
+
+    The survey draws whole households, whose members resemble each other, so the
+    error comes from how much households differ.  Each household is first reduced
+    to one row: the weight of those asked and, per condition, of those reporting.
+    Sums of their squares and products then give the spread around any share.
+    """
+    flags = [flag for flag, _, _ in condition_families(persons.columns)]
+    kept = usable_records(persons).select(*IDENTITY, "REGION", "AGE_P", "WTFA", *flags).distinct()
+    young = F.coalesce(F.col("AGE_P") < 18, F.lit(False))
+    groups = [F.col("SRVY_YR").cast("int").alias("year"), F.col("REGION").cast("int").alias("region_c")]
+    asked = [F.sum(F.when(base, F.col("WTFA"))).alias(name) for name, base in (("child", young), ("adult", ~young))]
+    yes = [F.coalesce(F.sum(F.when((F.col(flag) == 1) & (young if _of_child(flag) else ~young), F.col("WTFA"))), F.lit(0.0)).alias(flag) for flag in flags]
+    households = kept.groupBy(*groups, "HHX").agg(*asked, *yes)
+    sums = []
+    for flag in flags:
+        base = F.col("child" if _of_child(flag) else "adult")
+        sums.append(F.struct(F.lit(flag).alias("problem_code"), F.count(base).alias("households"), F.sum(base).alias("base"),
+                             F.sum(base * base).alias("bb"), F.sum(base * F.col(flag)).alias("ab"),
+                             F.sum(F.when(base.isNotNull(), F.col(flag) * F.col(flag))).alias("aa")).alias(flag))
+    spread = (households.groupBy("year", "region_c").agg(*sums)
+              .select("year", "region_c", F.explode(F.array(*flags)).alias("row")).select("year", "region_c", "row.*"))
+    p, n = F.col("prevalence"), F.col("households")
+    squares = F.greatest(F.col("aa") - 2 * p * F.col("ab") + p * p * F.col("bb"), F.lit(0.0))
+    # where all or none report, nothing but rounding is left
+    error = F.when(n > 1, F.when(p.isin(0.0, 1.0), 0.0).otherwise(F.sqrt(squares * n / (n - 1)) / F.col("base")))
+    margin = 1.96 * F.col("standard_error")
+    return (prevalence_by_region(persons).select("year", "region_c", "problem_code", "prevalence")
+            .join(spread, ["year", "region_c", "problem_code"]).withColumn("standard_error", F.when(p.isNotNull(), error))
+            .select("year", "region_c", "problem_code", "households", "prevalence", "standard_error",
+                    F.when(margin.isNotNull(), F.greatest(p - margin, F.lit(0.0))).alias("low"),
+                    F.when(margin.isNotNull(), F.least(p + margin, F.lit(1.0))).alias("high")))
+
+
 def _of_child(flag: str) -> bool:
     return flag.startswith("LAHCC")
 
@@ -44,6 +79,10 @@ def condition_prevalence(spark, root):
     return prevalence_by_region(read_table(spark, root, "survey_persons"))
 
 
+def condition_prevalence_margins(spark, root):
+    return prevalence_margins(read_table(spark, root, "survey_persons"))
+
+
 CONDITION_PREVALENCE = """
 WITH kept AS (
   SELECT DISTINCT SRVY_YR, HHX, FMX, FPX, REGION, WTFA, coalesce(AGE_P < 18, false) AS young, COLUMNS('^LAHC[AC]')
@@ -60,3 +99,25 @@ FROM answers JOIN asked USING (SRVY_YR, problem_code)
 WHERE young = (problem_code LIKE 'LAHCC%')
 GROUP BY SRVY_YR, REGION, problem_code, asked
 """
+
+CONDITION_PREVALENCE_MARGINS = f"""
+WITH share AS ({CONDITION_PREVALENCE}),
+kept AS (
+  SELECT DISTINCT SRVY_YR, HHX, FMX, FPX, REGION, WTFA, coalesce(AGE_P < 18, false) AS young, COLUMNS('^LAHC[AC]')
+  FROM survey_persons WHERE QCADULT IS NULL AND QCCHILD IS NULL),
+answers AS (
+  UNPIVOT (SELECT SRVY_YR, HHX, FMX, FPX, REGION, WTFA, young, coalesce(COLUMNS('^LAHC[AC]'), -1) FROM kept)
+  ON COLUMNS('^LAHC[AC]') INTO NAME problem_code VALUE flag),
+d AS (
+  SELECT year, region_c, problem_code, prevalence, sum(WTFA * (CAST(flag = 1 AS INTEGER) - prevalence)) AS d, sum(WTFA) AS w
+  FROM answers JOIN share USING (problem_code)
+  WHERE year = SRVY_YR AND region_c = REGION AND young = (problem_code LIKE 'LAHCC%')
+  GROUP BY year, region_c, problem_code, prevalence, HHX),
+e AS (
+  SELECT year, region_c, problem_code, count(*) AS households, prevalence,
+         CASE WHEN count(*) > 1 THEN sqrt(count(*) / (count(*) - 1) * sum(d * d)) / sum(w) END AS standard_error
+  FROM d GROUP BY ALL)
+SELECT *, CASE WHEN standard_error IS NOT NULL THEN greatest(0, prevalence - 1.96 * standard_error) END AS low,
+       CASE WHEN standard_error IS NOT NULL THEN least(1, prevalence + 1.96 * standard_error) END AS high
+FROM e
+"""
