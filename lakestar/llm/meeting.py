@@ -16,13 +16,13 @@ from lakestar.llm.tables import stored
 LEADERS = 4
 
 
-def leading_pairs(entries: DataFrame, condition: Column | None = None) -> DataFrame:
+def leading_pairs(entries: DataFrame, condition: Column | None = None, leaders: int = LEADERS) -> DataFrame:
     """(a, b), a < b: each node with the leaders of its keys; ``condition`` is on entries a and b."""
     row = F.struct(*[c for c in entries.columns if c != "key"])
-    names = [f"leader_{i}" for i in range(LEADERS)]
-    leaders = entries.groupBy("key").agg(*[F.min_by(row, F.xxhash64("node", F.lit(i))).alias(n) for i, n in enumerate(names)])
-    leaders = leaders.select("key", F.explode(F.array_distinct(F.array(*names))).alias("leader")).select("key", "leader.*")
-    return _pairs(entries, leaders, F.col("a.node") != F.col("b.node"), condition)
+    names = [f"leader_{i}" for i in range(leaders)]
+    chosen = entries.groupBy("key").agg(*[F.min_by(row, F.xxhash64("node", F.lit(i))).alias(n) for i, n in enumerate(names)])
+    chosen = chosen.select("key", F.explode(F.array_distinct(F.array(*names))).alias("leader")).select("key", "leader.*")
+    return _pairs(entries, chosen, F.col("a.node") != F.col("b.node"), condition)
 
 
 def open_pairs(entries: DataFrame, components: DataFrame, condition: Column | None = None) -> DataFrame:
