@@ -24,6 +24,8 @@ RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
          ("allow", "com/fr/"), ("block", "com/de/")]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = ["suffix", "domain", "host_name"]
+#: Labels under which countries register domains of anyone.
+SHARED_LABELS = ["ac", "co", "com", "edu", "go", "gob", "gov", "ltd", "ne", "net", "nom", "or", "org", "plc", "sch"]
 
 
 def host_of(url: Column) -> Column:
@@ -48,12 +50,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return reduce(lambda best, fit: F.when(best.isNull() | (fit["size"] > best["size"]), F.coalesce(fit, best)).otherwise(best), fits, none)
 
 
-def host_levels(host: Column, two_part_suffixes: Sequence[str] = ()) -> list[Column]:
-    """Suffix, registered domain and host name (without port) as columns."""
+def host_levels(host: Column) -> list[Column]:
+    """Suffix, registered domain and host name (without port) as columns.
+
+    Below a country's code, labels such as ``co`` or ``ac`` are part of the suffix:
+    two shops under ``co.uk`` have nothing to do with each other.  A numeric address
+    is a domain of its own, and all of them share the empty suffix.
+    """
     name = F.regexp_replace(host, r":\d*$", "")
-    two = F.substring_index(name, ".", -2).isin(list(two_part_suffixes)) if two_part_suffixes else F.lit(False)
-    suffix = F.when(two, F.substring_index(name, ".", -2)).otherwise(F.substring_index(name, ".", -1))
-    domain = F.when(two, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
+    address = name.rlike(r"^[0-9.]+$|^\[")
+    two = name.rlike(rf"(?:^|\.)(?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}}$")
+    suffix = F.when(address, "").when(two, F.substring_index(name, ".", -2)).otherwise(F.substring_index(name, ".", -1))
+    domain = F.when(address, name).when(two, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
     return [suffix.alias("suffix"), domain.alias("domain"), name.alias("host_name")]
 
 

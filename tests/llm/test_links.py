@@ -48,3 +48,19 @@ def test_new_hosts_are_judged_by_the_nearest_known_parent(spark):
     found = url_reputation.judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id long, url string"),
                                       spark.createDataFrame(outcomes, "url string, bad boolean")).collect()
     assert [r.verdict for r in sorted(found)] == ["block", "allow", "block", "allow", "allow", "allow"]
+
+
+def test_domains_below_a_country_are_apart(spark):
+    pages = ["http://new.shop.co.uk/", "http://www.fresh.co.uk/", "http://10.0.0.9/", "http://10.0.0.7:80/x"]
+    outcomes = [(f"http://h{i % 9}.shop.co.uk/", True) for i in range(200)] + [(f"http://w.site{i % 40}.co.uk/", False) for i in range(800)]
+    outcomes += [("http://10.0.0.7/", True)] * 90 + [(f"http://10.0.1.{i % 30}/", False) for i in range(600)]
+    found = url_reputation.judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id long, url string"),
+                                      spark.createDataFrame(outcomes, "url string, bad boolean")).collect()
+    assert [r.verdict for r in sorted(found)] == ["block", "allow", "allow", "block"]
+
+
+def test_urls_of_empty_tables(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/x")], "page_id long, url string")
+    outcomes = spark.createDataFrame([], "url string, bad boolean")
+    assert [r.verdict for r in url_reputation.judge_urls(pages, outcomes).collect()] == ["allow"]
+    assert url_reputation.judge_urls(pages.limit(0), outcomes).count() == 0
