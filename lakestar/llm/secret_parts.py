@@ -71,8 +71,10 @@ def _near(spans: list[Span], others: list[Span], scope: int) -> list[Span]:
     found = []
     for span in spans:
         after = bisect_left(starts, span[2])
-        before = bisect_left(starts, span[0]) - 1
-        if (after < len(others) and starts[after] - span[2] <= scope) or (before >= 0 and 0 <= span[0] - others[before][2] <= scope):
+        before = bisect_left(starts, span[0])
+        # spans of one kind are apart, so at most one of each kind reaches into this span
+        ended = any(0 <= span[0] - end <= scope for _, _, end in others[max(0, before - len(KINDS) - 1):before])
+        if ended or (after < len(others) and starts[after] - span[2] <= scope):
             found.append(span)
     return found
 
