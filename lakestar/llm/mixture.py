@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakestar.llm.tables import DOCUMENT_COLUMNS, read_table, stored
+from lakestar.llm.tables import DOCUMENT_COLUMNS, packed, read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source fall into 2^12 cells by their draw.
@@ -92,11 +92,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), max_
     and copies; no document is taken more than ``max_epochs`` times, and each
     source's words miss its target by about half a document.
     """
-    plan = mixture_plan(documents, weights, max_epochs, seed)
-    clash = [c for c in ("source_size", "target", "copies") if c in documents.columns]
-    again = (draw(seed) <= F.col("last")).cast("long")
-    return (documents.drop(*clash).join(plan, F.col("source").eqNullSafe(F.col("of")), "left")
-            .withColumn("copies", F.col("whole") + again).drop("of", "whole", "last"))
+    plan, of = packed(mixture_plan(documents, weights, max_epochs, seed), documents)
+    columns = [c for c in documents.columns if c not in ("source_size", "target", "copies")]
+    again = (draw(seed) <= F.col(f"{of}.last")).cast("long")
+    return (documents.select(columns).join(plan, F.col("source").eqNullSafe(F.col(f"{of}.of")), "left")
+            .select(*[F.col(f"`{c}`") for c in columns], f"{of}.source_size", f"{of}.target", (F.col(f"{of}.whole") + again).alias("copies")))
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:

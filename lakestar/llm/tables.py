@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestar.session import run_folder
 
@@ -23,3 +24,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(df: DataFrame, beside: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` as one struct column, and its name, which no column of ``beside`` has.
+
+    So tables of open columns can be joined without clashing names.
+    """
+    name = "packed" + "_" * max(map(len, beside.columns))
+    return df.select(F.struct("*").alias(name)), name
