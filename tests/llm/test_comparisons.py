@@ -7,9 +7,10 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from lakestar.llm import benchmark_matches, source_divergence, target_sampling
+from lakestar.llm import benchmark_matches, char_model, mixture, source_divergence, target_sampling
 
 SCHEMA = "doc_id long, text string, lang string, source string, item string, value long, spans string"
 
@@ -161,3 +162,16 @@ def test_benchmark_passages(spark, documents, rows, nothing, pattern_bytes):
     assert sum(bool(r[2]) for r in want) > 8
     assert benchmark_matches.find_items(nothing, frame).count() == 0
     assert not any(r.spans for r in benchmark_matches.find_items(documents, nothing.withColumn("item_id", nothing.doc_id)).collect())
+
+
+def test_columns_named_like_inner_ones_stay(spark):
+    rows = [(i, f"plain words number {i} of a short text", "en", "ab"[i % 2], 1, 2, 3, 4, 5) for i in range(30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, last int, whole int, of int, usual int, own_limit int")
+    for found in (mixture.mix_sources(frame), char_model.quality_filter(frame, frame.select("doc_id"))):
+        kept = found.select("last", "whole", "of", "usual", "own_limit").distinct().collect()
+        assert found.count() >= 29 and [tuple(r) for r in kept] == [(1, 2, 3, 4, 5)]
+
+
+def test_no_gram_is_impossible_after_little_text():
+    seen, n = np.unique(char_model.grams("a few words"), return_counts=True)
+    assert np.isfinite(char_model.kneser_ney(seen, n)).all()
