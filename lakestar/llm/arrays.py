@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -110,3 +111,15 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def even_batches(batches: Iterator[pa.RecordBatch], texts: list[int], rows: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most ``rows`` rows with ``size`` bytes in the columns ``texts``; a longer row comes alone."""
+    for batch in batches:
+        ends = np.cumsum(sum(pc.binary_length(batch.column(i)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for i in texts))
+        start = 0
+        while start < batch.num_rows:
+            full = int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), "right"))
+            end = max(start + 1, min(full, start + rows))
+            yield batch.slice(start, end - start)
+            start = end

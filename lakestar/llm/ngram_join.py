@@ -3,7 +3,7 @@
 Two sets can only be alike enough if they share one of their rarest n-grams:
 each set is indexed by a short prefix of its n-grams, rarest first.  Pairs that
 meet there must also pass filters on their sizes, on the places of the shared
-n-gram and on how the rest of the sets is spread, before their sets are
+n-gram and on how far their sketches differ, before their sets are
 compared once.
 
 Copies and near copies make groups in which every pair would be a link.  So
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from lakestar.llm.arrays import scramble, small_batches, texts_of, word_shingles
 from lakestar.llm.components import connected_components
 from lakestar.llm.id_filter import only_likely
-from lakestar.llm.meeting import leading_pairs, open_pairs
+from lakestar.llm.meeting import connecting_links
 from lakestar.llm.tables import DOCUMENT_COLUMNS, read_table, stored
 
 #: Slots in which n-grams are counted; those of one slot pass for equally rare.
 SLOTS = 1 << 18
-#: The hash range is cut into 2^PART_BITS parts, in which a set's n-grams are counted for the last filter.
-PART_BITS = 6
+#: A set's sketch deals its n-grams to 2^SKETCH_BITS slots and says which slots got an odd number.
+SKETCH_BITS = 10
 
 
 def slot_counts(documents: DataFrame, words: int) -> np.ndarray:
@@ -50,7 +50,7 @@ def slot_counts(documents: DataFrame, words: int) -> np.ndarray:
 
 
 def describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets), spread and the prefix of each document."""
+    """doc_id, n_shingles, set_id (equal for equal sets), sketch and the prefix of each document."""
     counts = documents.sparkSession.sparkContext.broadcast(slot_counts(documents, words))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,14 +64,14 @@ def describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     continue
                 order = np.lexsort((grams, counts.value[(grams % np.uint64(SLOTS)).astype(np.int64)]))
                 prefix = grams[order[:size - (percent * size + 99) // 100 + 1]]
-                spread = np.bincount((grams >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS)
-                rows.append((doc_id, size, set_name(grams), spread, prefix.view(np.int64)))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+                odd = np.bincount((grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS) & 1
+                rows.append((doc_id, size, set_name(grams), np.packbits(odd.astype(np.uint8)).view(np.int64), prefix.view(np.int64)))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             names=["doc_id", "n_shingles", "set_id", "spread", "prefix"])
+                                             names=["doc_id", "n_shingles", "set_id", "sketch", "prefix"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        index, "doc_id long, n_shingles long, set_id long, spread array<int>, prefix array<long>")
+        index, "doc_id long, n_shingles long, set_id long, sketch array<long>, prefix array<long>")
 
 
 def shared_prefixes(sets: DataFrame) -> DataFrame:
@@ -101,10 +101,11 @@ def may_link(percent: int) -> Column:
 def candidates(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b, sizes) of the pairs that pass the last filter.
 
-    N-grams counted over parts of the hash range show how many the sets cannot share.
+    Where one sketch has an odd slot and the other an even one, at least one n-gram
+    is in one set only.
     """
-    both = pairs.join(sets.toDF("a", "n_a", "spread_a"), "a").join(sets.toDF("b", "n_b", "spread_b"), "b")
-    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+    both = pairs.join(sets.toDF("a", "n_a", "sketch_a"), "a").join(sets.toDF("b", "n_b", "sketch_b"), "b")
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     sizes = F.col("n_a") + F.col("n_b")
     return both.where(sizes - apart >= 2 * needed(percent, sizes)).select("a", "b", sizes.alias("sizes"))
 
@@ -152,13 +153,12 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     first = stored(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "first-documents")
     sets = full.join(first, ["set_id", "doc_id"], "left_semi")
     entries = stored(shared_prefixes(sets), "shared-prefixes")
-    light = sets.select("set_id", "n_shingles", "spread")
-    pairs = stored(candidates(leading_pairs(entries, may_link(percent)), light, percent), "ngram-pairs")
-    links = stored(verified(pairs, first, documents, words, percent), "ngram-links")
-    apart = open_pairs(entries, connected_components(links), may_link(percent)).join(pairs, ["a", "b"], "left_anti")
-    apart = stored(candidates(apart, light, percent), "ngram-pairs")
-    more = stored(verified(apart, first, documents, words, percent), "ngram-links")
-    groups = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
+    light = sets.select("set_id", "n_shingles", "sketch")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return verified(stored(candidates(pairs, light, percent), "ngram-pairs"), first, documents, words, percent)
+
+    groups = connected_components(connecting_links(entries, may_link(percent), compare)).withColumnRenamed("node", "set_id")
     named = first.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = stored(named.join(lowest, "component").select("set_id", "component_id"), "ngram-components")

@@ -1,9 +1,15 @@
 """Vector links, url verdicts and components against brute force."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from lakestar.llm import url_reputation, vector_links
+from lakestar.llm import line_dedup, url_reputation, vector_links
+from lakestar.llm.arrays import even_batches
 from lakestar.llm.components import connected_components
+from lakestar.llm.meeting import connecting_links
 
 
 def test_components_of_chains_and_hubs(spark):
@@ -12,6 +18,52 @@ def test_components_of_chains_and_hubs(spark):
     assert found == {**{i: 0 for i in range(31)}, **{i: 100 for i in range(100, 140)}}
 
 
+def test_members_of_a_large_group_that_no_leader_links_are_found(spark):
+    # only neighbours in a chain of 120 link, and 30 members link with nothing; all share a key
+    entries = spark.createDataFrame([(key, node) for node in range(150) for key in (1, 1000 + node // 2)], "key long, node long")
+    near = (F.col("b") - F.col("a") == 1) & (F.col("b") < 120)
+    found = connected_components(connecting_links(entries, F.lit(True), lambda pairs: pairs.where(near))).collect()
+    assert {r.node: r.component for r in found} == {i: 0 for i in range(120)}
+
+
+def edited_lines(count: int) -> list[str]:
+    """Made-up lines that differ in up to a fifth of their characters, some cut short."""
+    draw = random.Random(5)
+    base = draw.choices("abcdefgh é", k=120)
+    lines = []
+    for _ in range(count):
+        line = [draw.choice("xyz") if draw.random() < 0.04 else c for c in base]
+        lines.append("".join(line)[:draw.choice([1, 4, 5, 90, 120, 120])])
+    return lines
+
+
+def line_shingles(line: str) -> set[str]:
+    filled = line.ljust(line_dedup.SHINGLE, "\0")
+    return {filled[i:i + line_dedup.SHINGLE] for i in range(len(filled) - line_dedup.SHINGLE + 1)}
+
+
+def test_lines_are_compared_as_sets_of_shingles():
+    one, other = edited_lines(300)[:150], edited_lines(300)[150:]
+    shared, sizes = line_dedup.shared_shingles(pa.array(one), pa.array(other))
+    assert shared.tolist() == [len(line_shingles(a) & line_shingles(b)) for a, b in zip(one, other)]
+    assert sizes.tolist() == [len(line_shingles(a)) + len(line_shingles(b)) for a, b in zip(one, other)]
+
+
+def test_sketches_rule_out_no_similar_line():
+    lines = edited_lines(200)
+    _, sizes, sketch = line_dedup.describe(lines)
+    assert sizes.tolist() == [len(line_shingles(line)) for line in lines]
+    for i in range(199):
+        apart = sum(int(x).bit_count() for x in (sketch[:, i] ^ sketch[:, i + 1]).view(np.uint64))
+        assert apart <= len(line_shingles(lines[i]) ^ line_shingles(lines[i + 1]))
+
+
+def test_batches_are_cut_by_the_size_of_their_texts():
+    batch = pa.RecordBatch.from_arrays([pa.array(["x" * n if n else None for n in (0, 5, 9, 1, 100, 2, 2, 2, 2)])], names=["text"])
+    parts = [part.num_rows for part in even_batches([batch, batch.slice(0, 0)], [0], rows=3, size=10)]
+    assert parts == [2, 2, 1, 3, 1]
+
+
 def test_vector_links_are_exact(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 16))
