@@ -36,6 +36,8 @@ DWDATE_SCHEMA = T.StructType([T.StructField("datekey", T.DateType()), T.StructFi
                               T.StructField("yearmonth", T.StringType())])
 SCHEMAS = {"lineorder": LINEORDER_SCHEMA, "part": PART_SCHEMA, "supplier": SUPPLIER_SCHEMA,
            "customer": CUSTOMER_SCHEMA, "dwdate": DWDATE_SCHEMA}
+#: Rows of one gzip file, some 50 MB before compression.
+ROWS_PER_PART = 1_000_000
 
 
 def _year_range(year: int):
@@ -92,8 +94,13 @@ def colocated_daily(lineorder: DataFrame, part: DataFrame) -> DataFrame:
             .orderBy(F.col("order_date").asc_nulls_last()))
 
 
-def write_delimited_gzip(df: DataFrame, path: str, parts: int, sep: str = "|") -> None:
-    """Write a table as ``parts`` gzip files of delimited text (no header)."""
+def write_delimited_gzip(df: DataFrame, path: str, parts: int, sep: str = "|", rows_per_part: int = ROWS_PER_PART) -> None:
+    """Write a table as gzip files of delimited text (no header).
+
+    There are at least ``parts`` files, and more where one would hold over
+    ``rows_per_part`` rows: a gzip file is written and read by a single task.
+    """
+    parts = max(parts, -(-df.count() // rows_per_part))
     (df.repartition(parts).write.mode("overwrite").option("sep", sep)
      .option("compression", "gzip").csv(path))
 

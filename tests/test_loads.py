@@ -72,6 +72,15 @@ def test_keyed_layout_sorts_within_files(spark):
         assert part == sorted(part)
 
 
+def test_gzip_parts_grow_in_number_not_in_size(spark, tmp_path):
+    from lakestar.plans.ssb import write_delimited_gzip
+    for rows, files in ((40, 4), (1000, 10)):
+        path = tmp_path / str(rows)
+        write_delimited_gzip(spark.range(rows), str(path), parts=4, rows_per_part=100)
+        sizes = [spark.read.csv(str(p)).count() for p in path.glob("*.gz")]
+        assert len(sizes) == files and sum(sizes) == rows and max(sizes) <= 110
+
+
 @pytest.mark.parametrize("parts", [1, 5])
 def test_results_do_not_depend_on_partitioning(spark, parts):
     new = spark.createDataFrame([(i % 7, i) for i in range(100)], "k int, v int").repartition(parts)
