@@ -37,6 +37,14 @@ def test_pairs_of_a_long_session_are_whole(spark, block):
     assert {(r.one, r.other): r.sessions_together for r in companions.sessions_together(heard, block).collect()} == want
 
 
+def test_pairs_of_artists_are_dealt_once(spark, capsys):
+    heard = spark.range(100).selectExpr("id % 9 AS sessionId", "id % 31 AS artist").distinct()
+    companions.heard_together(heard).groupBy("artist").agg({"sessions_together": "max"}).explain()
+    plan = capsys.readouterr().out
+    # everything above the last exchange works on pairs
+    assert "Exchange" not in plan[:plan.index("Generate explode(others")]
+
+
 LINE = '{"page": "NextSong", "sessionId": 1, "ts": 1541106106796, "track": {"artist": "", "song": " \\"a\\"\\nb "}, "user": {"userId": "%s"}, "Auth": "x"}\n'
 
 
