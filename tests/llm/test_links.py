@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lakestar.llm import line_dedup, url_reputation, vector_links
-from lakestar.llm.arrays import even_batches
+from lakestar.llm.arrays import distinct, even_batches
 from lakestar.llm.components import connected_components
 from lakestar.llm.meeting import connecting_links
 
@@ -58,6 +58,13 @@ def test_sketches_rule_out_no_similar_line():
         assert apart <= len(line_shingles(lines[i]) ^ line_shingles(lines[i + 1]))
 
 
+def test_distinct_values_come_in_order():
+    values = np.array([7, 2**63, 0, 7, 7, 2**64 - 1, 0], np.uint64)
+    assert distinct(values).tolist() == [0, 7, 2**63, 2**64 - 1]
+    assert distinct(values[:1]).tolist() == [7]
+    assert distinct(values[:0]).tolist() == []
+
+
 def test_batches_are_cut_by_the_size_of_their_texts():
     batch = pa.RecordBatch.from_arrays([pa.array(["x" * n if n else None for n in (0, 5, 9, 1, 100, 2, 2, 2, 2)])], names=["text"])
     parts = [part.num_rows for part in even_batches([batch, batch.slice(0, 0)], [0], rows=3, size=10)]
