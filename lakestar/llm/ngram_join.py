@@ -75,11 +75,10 @@ def describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def shared_prefixes(sets: DataFrame) -> DataFrame:
-    """(key, node, n, place) of prefix n-grams that at least two sets have."""
+    """(key, node, n, place, members) of prefix n-grams that at least two sets have; members says how many."""
     rows = sets.select(F.col("set_id").alias("node"), F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("place", "key"))
     same = Window.partitionBy("key")
-    return (rows.select("*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
-            .where("low < high").drop("low", "high"))
+    return rows.select("*", F.count("*").over(same).alias("members")).where("members > 1")
 
 
 def needed(percent: int, sizes: Column) -> Column:

@@ -26,6 +26,19 @@ def test_members_of_a_large_group_that_no_leader_links_are_found(spark):
     assert {r.node: r.component for r in found} == {i: 0 for i in range(120)}
 
 
+def test_small_groups_are_compared_at_once(spark):
+    entries = spark.createDataFrame([(key, node) for key in range(3) for node in range(5)], "key int, node long")
+    seen = []
+
+    def compare(pairs):
+        seen.append(pairs.count())
+        return pairs.where("b = a + 3")
+
+    links = connecting_links(entries, F.lit(True), compare, leaders=1).collect()
+    assert sorted(tuple(r) for r in links) == [(0, 3), (1, 4)]
+    assert seen == [10, 0, 0]
+
+
 def edited_lines(count: int) -> list[str]:
     """Made-up lines that differ in up to a fifth of their characters, some cut short."""
     draw = random.Random(5)
