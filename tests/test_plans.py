@@ -1,9 +1,11 @@
 """Plan shape: filters reach the scan, no Python runs per row, top-k does not
 sort everything, and co-located tables join without an exchange."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
-from lakestar.operators.loads import write_clustered
+from lakestar.operators.loads import write_clustered, write_parquet
 from lakestar.plans.health import reports as health
 from lakestar.plans.listening import reports
 from lakestar.plans.rental import star as rental
@@ -47,3 +49,12 @@ def test_bucketed_tables_join_without_exchange(spark, tmp_out):
         assert joined.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, tmp_out):
+    rows = spark.range(60).select("id", (F.col("id") % 30).alias("folder"))
+    write_parquet(rows, f"{tmp_out}/folders", partition_by=["folder"], folders_per_task=5)
+    files = list(Path(f"{tmp_out}/folders").glob("folder=*/part-*.parquet"))
+    assert len(files) == 30
+    assert len({f.name.split("-")[1] for f in files}) > 2
+    assert sorted(r.id for r in spark.read.parquet(f"{tmp_out}/folders").collect()) == list(range(60))
