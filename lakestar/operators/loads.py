@@ -80,8 +80,9 @@ def write_clustered(df: DataFrame, table: str, path: str, bucket_key: str,
 
     Two tables bucketed the same way on the join key are joined without an
     exchange.  The table is registered in the session catalog at ``path``.
+    Each bucket is written by one task, as one file.
     """
-    w = (df.write.mode("overwrite").format("parquet").option("path", path)
+    w = (df.repartition(buckets, bucket_key).write.mode("overwrite").format("parquet").option("path", path)
            .bucketBy(buckets, bucket_key))
     if sort_key:
         w = w.sortBy(*sort_key)

@@ -38,6 +38,8 @@ SCHEMAS = {"lineorder": LINEORDER_SCHEMA, "part": PART_SCHEMA, "supplier": SUPPL
            "customer": CUSTOMER_SCHEMA, "dwdate": DWDATE_SCHEMA}
 #: Rows of one gzip file, some 50 MB before compression.
 ROWS_PER_PART = 1_000_000
+#: Rows of one bucket of a stored table, which a single task writes and reads.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _year_range(year: int):
@@ -106,15 +108,18 @@ def write_delimited_gzip(df: DataFrame, path: str, parts: int, sep: str = "|", r
 
 
 def layout_load(spark: SparkSession, prefixes: dict[str, str], out: str, database: str = "ssb",
-                buckets: int = 16, sep: str = "|") -> DataFrame:
+                buckets: int = 16, sep: str = "|", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Load the benchmark tables from gzip parts and lay them out for joins.
 
     Every gzip part under each prefix is read in parallel (one task per
     file).  lineorder and part are bucketed on the part key, lineorder
     sorted by order date within buckets; the small dimensions are stored as
-    plain compressed tables to be broadcast at query time.  Returns the row
-    count of each loaded table.
+    plain compressed tables to be broadcast at query time.  There are at least
+    ``buckets`` buckets, and more where one would hold over ``rows_per_bucket``
+    line orders.  Returns the row count of each loaded table.
     """
+    orders = scan_delimited_gzip(spark, prefixes["lineorder"], SCHEMAS["lineorder"], sep=sep)
+    buckets = max(buckets, -(-orders.count() // rows_per_bucket))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     loaded = {}
     for name, schema in SCHEMAS.items():

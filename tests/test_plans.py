@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from lakestar.operators.loads import write_clustered, write_parquet
+from lakestar.plans import ssb
 from lakestar.plans.health import reports as health
 from lakestar.plans.listening import reports
 from lakestar.plans.rental import star as rental
@@ -58,3 +59,16 @@ def test_many_small_folders_are_written_by_several_tasks(spark, tmp_out):
     assert len(files) == 30
     assert len({f.name.split("-")[1] for f in files}) > 2
     assert sorted(r.id for r in spark.read.parquet(f"{tmp_out}/folders").collect()) == list(range(60))
+
+
+def test_stored_benchmark_tables_get_more_buckets_as_they_grow(spark, tmp_out):
+    prefixes = {}
+    for name, schema in ssb.SCHEMAS.items():
+        keys = spark.range(100 if name in ("lineorder", "part") else 3).withColumnRenamed("id", "partkey")
+        prefixes[name] = f"{tmp_out}/{name}_files"
+        table = keys.select(*[F.col("partkey") if f.name == "partkey" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        ssb.write_delimited_gzip(table, prefixes[name], parts=2)
+    counts = ssb.layout_load(spark, prefixes, f"{tmp_out}/tables", "growing_ssb", buckets=2, rows_per_bucket=20)
+    assert {r.table_name: r.rows for r in counts.collect()}["lineorder"] == 100
+    for name in ("lineorder", "part"):
+        assert len(list(Path(f"{tmp_out}/tables/{name}").glob("part-*.parquet"))) == 5
