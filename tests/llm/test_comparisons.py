@@ -172,6 +172,57 @@ def test_columns_named_like_inner_ones_stay(spark):
         assert found.count() >= 29 and [tuple(r) for r in kept] == [(1, 2, 3, 4, 5)]
 
 
-def test_no_gram_is_impossible_after_little_text():
-    seen, n = np.unique(char_model.grams("a few words"), return_counts=True)
-    assert np.isfinite(char_model.kneser_ney(seen, n)).all()
+def test_no_gram_is_impossible_after_little_text(spark):
+    texts = spark.createDataFrame([("a few words",), ("Другие слова, 日本 a few more words",)], "text string")
+    bits = [r.bits for r in char_model.train(texts, texts.where("text = 'a few words'")).collect()]
+    assert len(bits) > 30 and np.isfinite(bits).all()
+
+
+def perplexity_by_hand(trusted, texts):
+    """Interpolated Kneser-Ney over 4-grams of characters, with modified discounts, written plainly."""
+    def grams(text):
+        return [("   " + text)[i:i + 4] for i in range(len(text))]
+
+    orders = [Counter(g for t in trusted for g in grams(t))]
+    while len(orders) < 4:
+        orders.append(Counter(g[1:] for g in orders[-1]))
+    alphabet, cuts = {c for t in texts for c in t}, []
+    for order in orders:
+        t = [1 + sum(n == k for n in order.values()) for k in (1, 2, 3, 4)]
+        base = t[0] / (t[0] + 2 * t[1])
+        cuts.append([0] + [min(max(k - (k + 1) * base * t[k] / t[k - 1], 0.05), k) for k in (1, 2, 3)])
+
+    def chance(gram):
+        if not gram:
+            return 1 / len(alphabet)
+        order, cut = orders[4 - len(gram)], cuts[4 - len(gram)]
+        alike = [n for g, n in order.items() if g[:-1] == gram[:-1]]
+        if not alike:
+            return chance(gram[1:])
+        free = sum(cut[min(n, 3)] for n in alike)
+        return (order[gram] - cut[min(order[gram], 3)] + free * chance(gram[1:])) / sum(alike)
+
+    return {t: 2 ** (-sum(math.log2(chance(g)) for g in grams(t)) / len(t)) for t in texts if t}
+
+
+@pytest.mark.parametrize("frequent", [1 << 16, 5])
+def test_perplexity_of_real_characters(spark, monkeypatch, frequent):
+    monkeypatch.setattr(char_model, "FREQUENT", frequent)
+    trusted = ["река под мостом и свет", "the river under the bridge", "река и мост", "川の下の光", "the light 😀"]
+    texts = [*trusted, "екра опд мсотмо", "a river", "下の川", "река", "река", "", None, "x😀y"]
+    frame = spark.createDataFrame([(t, hash(t)) for t in texts], "text string, text_key long")
+    model = char_model.train(frame, spark.createDataFrame([(t,) for t in trusted], "text string"))
+    found = {r.text_key: r.perplexity for r in char_model.perplexities(frame, model).collect()}
+    want = perplexity_by_hand(trusted, [t for t in texts if t])
+    assert found == pytest.approx({hash(t): p for t, p in want.items()})
+
+
+@pytest.mark.parametrize("letters", ["абвгдежзийклмнопрстуфхцчшщ", "אבגדהוזחטיכלמנסעפצקרשת", "山川水火木金土日月人口目耳手足力大小中上下左右"])
+def test_noise_is_rejected_in_any_script(spark, letters):
+    rng = random.Random(4)
+    words = ["".join(rng.choices(letters, k=5)) for _ in range(12)]
+    good = [" ".join(rng.choices(words, k=80)) for _ in range(200)]
+    bad = [" ".join("".join(rng.choices(letters, k=5)) for _ in range(80)) for _ in range(20)]  # noise made up for the test
+    frame = spark.createDataFrame([(i, "xx", t) for i, t in enumerate(good + bad)], "doc_id long, lang string, text string")
+    kept = {r.doc_id for r in char_model.quality_filter(frame, spark.range(150).withColumnRenamed("id", "doc_id")).collect()}
+    assert len(kept) >= 190 and max(kept) < 200
