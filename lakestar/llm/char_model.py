@@ -9,15 +9,12 @@ all trusted texts of its language, with allowance for its length.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakestar.llm.arrays import BASE, MIX, even_batches
 from lakestar.llm.id_filter import only_likely
@@ -154,7 +151,7 @@ def quality_filter(documents: DataFrame, trusted_ids: DataFrame, kept_share: flo
     added = ("perplexity", "surprise", "surprise_limit")
     columns = [c for c in documents.columns if c not in added]
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    model = train(documents, texts_with(documents, ids))
+    model = train(documents, only_likely(documents.select("doc_id", "text"), ids).join(ids, "doc_id", "left_semi"))
     text_key = F.when(F.col("text") != "", F.xxhash64("text"))
     found, own = packed(stored(perplexities(documents.select("text", text_key.alias("text_key")), model), "text-perplexity"), documents)
     key, size = f"{own}key", f"{own}size"
@@ -181,23 +178,6 @@ def _surprise(bits: Column, usual: Column, size: Column) -> Column:
     return (bits - usual.cast("double")) / F.sqrt(1 / size + F.lit(1 / STEADY_SIZE))
 
 
-@F.pandas_udf(T.BinaryType())
-def _deflated(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: zlib.compress(text.encode(), 1))
-
-
-@F.pandas_udf(T.StringType())
-def _inflated(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: zlib.decompress(text).decode())
-
-
-def texts_with(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """(text) of the documents whose doc_id is in the different ``ids``, without empty ones; texts are shuffled compressed."""
-    likely = only_likely(documents.select("doc_id", "text").where("text != ''"), ids)
-    # a semi join would be planned before the compression
-    return likely.select("doc_id", _deflated("text").alias("text")).join(ids, "doc_id").select(_inflated("text").alias("text"))
-
-
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents labelled as good and not toxic."""
     return read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
