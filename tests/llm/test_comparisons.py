@@ -226,3 +226,18 @@ def test_noise_is_rejected_in_any_script(spark, letters):
     frame = spark.createDataFrame([(i, "xx", t) for i, t in enumerate(good + bad)], "doc_id long, lang string, text string")
     kept = {r.doc_id for r in char_model.quality_filter(frame, spark.range(150).withColumnRenamed("id", "doc_id")).collect()}
     assert len(kept) >= 190 and max(kept) < 200
+
+
+def test_corpus_stage_rejects_noise_in_cyrillic(spark, tmp_out):
+    rng = random.Random(5)
+    letters = "абвгдежзийклмнопрстуфхцчшщ"
+    words = ["".join(rng.choices(letters, k=5)) for _ in range(12)]
+    # words differ in frequency, as in real text, so that texts differ in surprise
+    texts = [" ".join(rng.choices(words, range(1, 13), k=80)) for _ in range(200)]
+    texts += [" ".join("".join(rng.choices(letters, k=5)) for _ in range(80)) for _ in range(20)]  # noise made up for the test
+    docs = spark.createDataFrame([(i, t, "ru", "web", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(i, 1, 0) for i in range(150)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
+    kept = char_model.keep_good_documents(spark, docs, tmp_out)
+    ids = {r.doc_id for r in kept.collect()}
+    assert kept.columns == docs.columns and len(ids) >= 190 and max(ids) < 200
