@@ -22,10 +22,18 @@ PLAY_COLUMNS = ["session_id", "item_in_session", "start_time", "user_id", "level
                 "length", "location", "user_agent"]
 
 
-def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The event log as a stream of Parquet files, oldest first."""
-    return (spark.readStream.schema(LISTEN_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+#: Bytes of files that a micro-batch takes.  Each batch commits all state
+#: partitions and a table version, which takes seconds however few its rows are.
+BATCH_BYTES = 256 << 20
+
+
+def log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The event log as a stream of Parquet files, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files, or else as many as hold ``BATCH_BYTES``.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(LISTEN_LOG_SCHEMA).option(*limit).parquet(source)
 
 
 def unique_plays(events: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def play_rows(plays: DataFrame) -> DataFrame:
 
 
 def ingest_plays(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                 files_per_batch: int = 1, until_caught_up: bool = True):
+                 files_per_batch: int | None = None, until_caught_up: bool = True):
     """Append de-duplicated plays to a Parquet table as files arrive.
 
     The file sink commits each micro-batch exactly once together with the
@@ -67,7 +75,7 @@ def hourly_counts(plays: DataFrame) -> DataFrame:
 
 
 def track_hourly_plays(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                       files_per_batch: int = 1, until_caught_up: bool = True):
+                       files_per_batch: int | None = None, until_caught_up: bool = True):
     """Keep the hourly counts table current as rows arrive.
 
     Each micro-batch emits the full (small) table of counts, which replaces
