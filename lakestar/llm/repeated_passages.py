@@ -5,11 +5,11 @@ bytes in it with the least hash.  Equal strings have equal anchors, and
 neighbouring strings mostly share theirs, so a document is a row of short
 stretches with one anchor each.
 
-1. Anchors are counted.  A filter of fixed size tells which occur again.
-2. Stretches with such an anchor are gathered by anchor, equal ones of a task
-   as one row with their number.
-3. Strings of gathered stretches are compared; each stretch learns which of its
-   strings occur again.
+1. Anchors are counted.  A filter of fixed size tells which occur again, and
+   which of those in different stretches.
+2. A stretch that occurs again as a whole does so with all its strings; names tell.
+3. Only where stretches of one anchor differ are their bytes gathered, equal ones
+   of a task as one row, and their strings compared.
 4. Documents lose the bytes that those strings cover.
 """
 
@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm.arrays import run_hashes, small_batches, texts_of, window_argmin
+from lakestar.llm.arrays import BASE, run_hashes, small_batches, span_hashes, texts_of, window_argmin
 from lakestar.llm.tables import read_table, stored
 
 LENGTH, ANCHOR = 200, 32
 #: Size of the anchor filter, as a power of two.  A full filter costs time, never results.
 FILTER_BITS = 27
 #: Bytes of stretches that a task holds at once, while it gathers and while it compares them.
-GATHERED_BYTES, COMPARED_BYTES = 48 << 20, 16 << 20
+#: A comparison takes some 100 times the memory.
+GATHERED_BYTES, COMPARED_BYTES = 16 << 20, 1 << 20
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
@@ -45,19 +46,30 @@ def stretches(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, n
 
 
 def repeated_anchors(documents: DataFrame, length: int, anchor: int) -> np.ndarray:
-    """A bit for each slot of anchor hashes: does one of its anchors occur again?"""
+    """Two bits for each slot of anchor hashes: does one of its anchors occur again, and in different stretches?
+
+    Each number holds the first bit of 32 slots, and above them their second.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2048):
-            found = [stretches(np.frombuffer(t, np.uint8), length, anchor)[2] for t in texts_of(batch.column(0))]
-            hashes, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.minimum(n, 2).astype(np.int64))], names=["anchor", "n"])
-
-    counts = documents.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+            hashes, names = [], []
+            for text in texts_of(batch.column(0)):
+                data = np.frombuffer(text, np.uint8)
+                first, last, found = stretches(data, length, anchor)
+                hashes.append(found)
+                names.append(span_hashes(data, first, last + length))
+            hashes, names = np.concatenate(hashes), np.concatenate(names)
+            _, at, n = np.unique(hashes + names * BASE, return_index=True, return_counts=True)
+            columns = [hashes[at].view(np.int64), names[at].view(np.int64), np.minimum(n, 2).astype(np.int8)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "name", "n"])
+
+    counts = (documents.select("text").mapInArrow(count, "anchor long, name long, n byte").groupBy("anchor")
+              .agg(F.sum("n").alias("n"), (F.min("name") < F.max("name")).alias("differ")).where("n > 1"))
     slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = counts.groupBy(F.shiftright(slot, 5).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 31 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    bit = F.expr(f"shiftleft(if(differ, 4294967297L, 1L), cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 31 as int))")
+    words = counts.groupBy(F.shiftright(slot, 5).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy(np.int64).view(np.uint64)
     return bits
 
 
@@ -65,7 +77,8 @@ def gather(documents: DataFrame, length: int, anchor: int) -> DataFrame:
     """Stretches whose anchor may occur again, as two kinds of rows.
 
     Occurrences have doc_id, first, last and name; contents, one per name and
-    task, have name, anchor, n and content.
+    task, have name, anchor, n and content.  Only stretches whose anchor may stand
+    in different ones have contents.
     """
     marked = documents.sparkSession.sparkContext.broadcast(repeated_anchors(documents, length, anchor))
 
@@ -77,11 +90,14 @@ def gather(documents: DataFrame, length: int, anchor: int) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
                 first, last, hashes = stretches(np.frombuffer(text, np.uint8), length, anchor)
                 slots = hashes >> np.uint64(64 - FILTER_BITS)
-                again = (marked.value[(slots >> np.uint64(5)).astype(np.int64)] >> (slots & np.uint64(31)).astype(np.uint32)) & 1 == 1
-                for a, b, key in zip(first[again].tolist(), last[again].tolist(), hashes[again].view(np.int64).tolist()):
+                bits = marked.value[(slots >> np.uint64(5)).astype(np.int64)] >> (slots & np.uint64(31))
+                again, differ = bits & np.uint64(1) == 1, bits >> np.uint64(32) & np.uint64(1) == 1
+                for a, b, key, compared in zip(first[again].tolist(), last[again].tolist(), hashes[again].view(np.int64).tolist(), differ[again].tolist()):
                     content = text[a:b + length]
                     name = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little", signed=True)
                     rows.append((doc_id, a, b, name))
+                    if not compared:
+                        continue
                     if name in seen:
                         seen[name][1] += 1
                     else:
@@ -121,10 +137,10 @@ def compare(contents: DataFrame, length: int) -> DataFrame:
     """(name, runs): for each stretch the runs of its strings that occur again, as pairs of first and last."""
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in small_batches(batches, 1024):
             held.append(batch)
             size += batch.nbytes
-            if size > COMPARED_BYTES:  # compare whole anchors, keep the last one for what follows
+            if size > COMPARED_BYTES and held[0]["anchor"][0] != batch["anchor"][-1]:  # compare whole anchors, keep the last one for what follows
                 rows = pa.Table.from_batches(held).combine_chunks()
                 anchors = rows["anchor"].to_numpy()
                 cut = int(np.searchsorted(anchors, anchors[-1]))
@@ -172,9 +188,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANC
     without id stay as they are.
     """
     gathered = stored(gather(documents, length, anchor), "passages")
-    runs = stored(compare(gathered.where("content is not null").select("name", "anchor", "n", "content"), length), "passage-runs")
+    places = gathered.where("content is null").select("doc_id", "first", "last", "name")
+    copied = places.groupBy("name").agg(F.count("*").alias("n"), F.max(F.col("last") - F.col("first")).alias("end")).where("n > 1")
+    runs = compare(gathered.where("content is not null").select("name", "anchor", "n", "content"), length)
+    runs = stored(runs.union(copied.select("name", F.array(F.lit(0), "end"))), "passage-runs")
     shift = F.transform("runs", lambda x: x + F.col("first"))
-    spans = gathered.where("content is null").select("doc_id", "first", "name").join(runs, "name").select("doc_id", shift.alias("runs"))
+    spans = places.join(runs, "name").select("doc_id", shift.alias("runs"))
     spans = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
