@@ -14,7 +14,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,9 @@ STEP = 16
 END_OF_TEXT = 1
 #: How far the number of sequences may lie above the linear program's best.
 NEAR_BEST = 0.001
-#: Words whose ids a worker keeps at hand.
-KNOWN_WORDS = 1_000_000
+#: Words whose ids a worker keeps at hand, each in some 350 bytes.  When there are more, it
+#: goes on with the first of them: frequent words come early, most others never again.
+KNOWN_WORDS, FIRST_WORDS = 200_000, 50_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -51,12 +52,15 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.special = [str(t) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.spelling = _Spelling(self.tokenizer)
-        self.forget()
-
-    def forget(self) -> None:
         self.number_of: dict[str, int] = {}
         self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.uint32)
 
+    def forget(self, kept: int) -> None:
+        """Forget all but the first ``kept`` words."""
+        self.number_of = dict(islice(self.number_of.items(), kept))
+        self.sizes = self.sizes[:kept].copy()
+        self.ids = self.ids[:self.sizes.sum()].copy()
+
     def _letters(self, word: str) -> list[int]:
         """Ids of a word of letters only, with or without its space: one unit, so the merges apply at once."""
         return [t.id for t in self.model.tokenize(word.translate(self.spelling))]
@@ -83,7 +87,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """32-bit ids of each text; null is empty."""
         if len(self.number_of) > KNOWN_WORDS:
-            self.forget()
+            self.forget(FIRST_WORDS)
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring(texts, "  ")
         for token in self.special:
