@@ -90,10 +90,13 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return chances.select("before", "last", (-F.log2("chance")).alias("bits"))
 
 
-def train(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(before, last, uses, bits) of every gram in ``texts``, by a model of the texts in ``trusted``."""
+def train(texts: DataFrame, trusted: DataFrame, but: DataFrame | None = None) -> DataFrame:
+    """(before, last, uses, bits) of every gram in ``texts``, by a model of the texts in ``trusted``, without those of them in ``but``."""
     uses = count_grams(texts).select("before", "last", F.col("n").alias("uses"), F.lit(0).cast("long").alias("n"))
-    known = count_grams(trusted).select("before", "last", F.lit(0).cast("long").alias("uses"), "n")
+    known = count_grams(trusted)
+    if but is not None:
+        known = known.union(count_grams(but).select("before", "last", -F.col("n")))
+    known = known.select("before", "last", F.lit(0).cast("long").alias("uses"), "n")
     counts = stored(uses.union(known).groupBy("before", "last").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")), "gram-counts")
     return stored(counts.drop("n").join(kneser_ney(counts.drop("uses")), ["before", "last"]), "gram-bits")
 
@@ -151,7 +154,11 @@ def quality_filter(documents: DataFrame, trusted_ids: DataFrame, kept_share: flo
     added = ("perplexity", "surprise", "surprise_limit")
     columns = [c for c in documents.columns if c not in added]
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    model = train(documents, only_likely(documents.select("doc_id", "text"), ids).join(ids, "doc_id", "left_semi"))
+    # texts are counted where they lie: only the few that the filter lets through by chance have to move
+    named = documents.select("doc_id", "text").where("doc_id is not null")
+    likely = only_likely(named, ids)
+    others = stored(likely.select("doc_id").distinct().join(ids, "doc_id", "left_anti"), "untrusted-ids")
+    model = train(documents, likely, but=only_likely(named, others).join(others, "doc_id", "left_semi"))
     text_key = F.when(F.col("text") != "", F.xxhash64("text"))
     found, own = packed(stored(perplexities(documents.select("text", text_key.alias("text_key")), model), "text-perplexity"), documents)
     key, size = f"{own}key", f"{own}size"

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from lakestar.llm import benchmark_matches, char_model, mixture, source_divergence, target_sampling
+from lakestar.llm import benchmark_matches, char_model, id_filter, mixture, source_divergence, target_sampling
 
 SCHEMA = "doc_id long, text string, lang string, source string, item string, value long, spans string"
 
@@ -217,6 +217,26 @@ def test_perplexity_of_real_characters(spark, monkeypatch, frequent):
     assert found == pytest.approx({hash(t): p for t, p in want.items()})
 
 
+def test_model_does_not_learn_texts_that_the_id_filter_lets_through(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i, "en", "".join(rng.choices("abcdef gh"[i % 3:], k=60))) for i in range(60)]
+    frame = spark.createDataFrame([*rows, (None, "en", "bad cab")], "doc_id long, lang string, text string")
+    trusted = frame.where("doc_id < 20").select("doc_id")
+    seen = []
+
+    def train(texts, known, but):
+        seen.append((known.count(), but.count()))
+        return char_model_train(texts, known, but)
+
+    char_model_train = char_model.train
+    monkeypatch.setattr(char_model, "train", train)
+    want = {r.doc_id: r.perplexity for r in char_model.quality_filter(frame, trusted, 1.0).collect()}
+    monkeypatch.setattr(id_filter, "BITS", 5)  # a filter so small that most ids pass
+    found = {r.doc_id: r.perplexity for r in char_model.quality_filter(frame, trusted, 1.0).collect()}
+    assert found == pytest.approx(want) and len(want) >= 20
+    assert seen[0] == (20, 0) and seen[1][1] > 0 and seen[1][0] - seen[1][1] == 20
+
+
 @pytest.mark.parametrize("letters", ["абвгдежзийклмнопрстуфхцчшщ", "אבגדהוזחטיכלמנסעפצקרשת", "山川水火木金土日月人口目耳手足力大小中上下左右"])
 def test_noise_is_rejected_in_any_script(spark, letters):
     rng = random.Random(4)
